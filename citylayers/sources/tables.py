@@ -197,6 +197,8 @@ class CsvLayout:
             "timestampNTZFormat": self.timestamp_ntz_format,
             "nullValue": "",
             "emptyValue": '""',
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
         }
 
 
