@@ -115,6 +115,22 @@ def run_layers(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False)
     return [bronze_stage(spark, cfg, quarantine), silver_stage(spark, cfg), gold_stage(spark, cfg)]
 
 
+INPUT_STATUS_SCHEMA = T.StructType([T.StructField("input_name", T.StringType()), T.StructField("status", T.StringType())])
+
+
+def input_report(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
+    """Whether each stage and report input is ready, missing or empty."""
+    inputs = [
+        ("raw_exports", cfg.raw_exports, "parquet", CSV_LINES_SCHEMA),
+        ("bronze", cfg.bronze, cfg.table_format, REQUEST_SCHEMA),
+        ("silver", cfg.silver, cfg.table_format, SILVER_SCHEMA),
+        ("top_complaints", cfg.top_complaints, cfg.table_format, monthly_counts_schema("complaint_type")),
+        ("by_borough", cfg.by_borough, cfg.table_format, monthly_counts_schema("borough")),
+    ]
+    rows = [(name, input_status(spark, path, fmt, schema)) for name, path, fmt, schema in inputs]
+    return spark.createDataFrame(rows, INPUT_STATUS_SCHEMA)
+
+
 def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
     return spark.createDataFrame([(r.stage, r.status, r.rows_written) for r in results], STAGE_RESULT_SCHEMA)
 
