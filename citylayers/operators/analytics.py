@@ -144,25 +144,33 @@ def daily_counts_rolling_7d(silver: DataFrame) -> DataFrame:
 
 
 def daily_volume_anomalies(silver: DataFrame, window_days: int = 28, z_limit: float = 3.0) -> DataFrame:
-    """Days whose count is more than ``z_limit`` sample deviations above the previous
-    ``window_days`` days' mean, over each type's gap-free daily series."""
-    daily = daily_counts(silver)
-    spans = daily.groupBy("complaint_type").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    # One row per type and calendar day: a small generated series, not a product of tables.
-    days = spans.select("complaint_type", F.explode(F.sequence("first", "last")).alias("day"))
-    series = days.join(daily, ["complaint_type", "day"], "left").withColumn(
-        "count", F.coalesce(F.col("count"), F.lit(0).cast("bigint"))
-    )
-    w = Window.partitionBy("complaint_type").orderBy("day").rowsBetween(-window_days, -1)
-    stats = series.withColumns(
+    """Days whose count is more than ``z_limit`` sample deviations above the mean of the
+    previous ``window_days`` calendar days, days without requests counting 0.
+
+    Only a day with requests can exceed a non-negative mean, so the gap-free series is
+    never built: a range window over the days that have requests sums counts and squared
+    counts of the preceding ``window_days`` calendar days, and the missing days enter the
+    mean and the sample deviation as zeros.  A placeholder date decades before the rest
+    therefore costs nothing.
+    """
+    daily = daily_counts(silver).withColumn("_d", F.unix_date("day"))
+    prior = Window.partitionBy("complaint_type").orderBy("_d").rangeBetween(-window_days, -1)
+    n = float(window_days)
+    c = F.col("count").cast("double")
+    stats = daily.withColumns(
         {
-            "_n": F.count(F.lit(1)).over(w),
-            "baseline_mean": F.avg(F.col("count").cast("double")).over(w),
-            "baseline_sd": F.stddev_samp(F.col("count").cast("double")).over(w),
+            "_s": F.coalesce(F.sum(c).over(prior), F.lit(0.0)),
+            "_q": F.coalesce(F.sum(c * c).over(prior), F.lit(0.0)),
+            "_first": F.min("_d").over(Window.partitionBy("complaint_type")),
         }
-    ).withColumn("z", (F.col("count") - F.col("baseline_mean")) / F.col("baseline_sd"))
-    return stats.filter(
-        (F.col("_n") == window_days) & (F.col("baseline_sd") > 0) & (F.col("z") > z_limit)
+    )
+    mean = F.col("_s") / F.lit(n)
+    var = (F.col("_q") - F.col("_s") * F.col("_s") / F.lit(n)) / F.lit(n - 1)
+    scored = stats.withColumns({"baseline_mean": mean, "baseline_sd": F.sqrt(F.greatest(var, F.lit(0.0)))}).withColumn(
+        "z", (c - F.col("baseline_mean")) / F.col("baseline_sd")
+    )
+    return scored.filter(
+        (F.col("_d") - F.col("_first") >= window_days) & (F.col("baseline_sd") > 0) & (F.col("z") > z_limit)
     ).select("complaint_type", "day", "count", "baseline_mean", "baseline_sd", "z")
 
 

@@ -28,14 +28,42 @@ def derive_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.withColumns(dict(columns))
 
 
-def _nulls_last_key(cols: Sequence[str]) -> list[Column]:
-    # Struct comparison puts null fields first, so each column is preceded by an is-null
-    # flag: false < true sends nulls after every value, as ORDER BY ... NULLS LAST would.
-    fields: list[Column] = []
-    for i, c in enumerate(cols):
-        fields.append(F.col(c).isNull().alias(f"_n{i}"))
-        fields.append(F.col(c).alias(f"_v{i}"))
-    return fields
+_NULL_STRING = "\u0001"
+_VALUE_PREFIX = "\u0000"
+_NULL_MICROS = (1 << 63) - 1
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _order_field(c: str, dtype: str) -> list[Column]:
+    """One or two struct fields that sort ``c`` ascending with nulls last.
+
+    Struct comparison puts null fields first, so nulls are re-encoded: a string becomes
+    U+0000 followed by its text, and null becomes U+0001, which sorts after every such
+    text; a timestamp becomes microseconds since the epoch, null the largest long (beyond
+    any valid timestamp).  Other types get a separate is-null flag.  Keeping one field per
+    column halves what the deduplication shuffles compared with a flag per column.
+    """
+    col = F.col(c)
+    if dtype == "string":
+        return [F.when(col.isNull(), F.lit(_NULL_STRING)).otherwise(F.concat(F.lit(_VALUE_PREFIX), col)).alias(c)]
+    if dtype == "timestamp_ntz":
+        micros = F.timestamp_diff("MICROSECOND", _epoch(), col)
+        return [F.coalesce(micros, F.lit(_NULL_MICROS)).alias(c)]
+    return [col.isNull().alias(f"_null_{c}"), col.alias(c)]
+
+
+def _decoded(packed: str, c: str, dtype: str) -> Column:
+    v = F.col(f"{packed}.{c}")
+    if dtype == "string":
+        return F.when(v == F.lit(_NULL_STRING), F.lit(None).cast("string")).otherwise(F.substring(v, 2, 1 << 30)).alias(c)
+    if dtype == "timestamp_ntz":
+        return F.when(v == F.lit(_NULL_MICROS), F.lit(None).cast("timestamp_ntz")).otherwise(
+            F.timestamp_add("MICROSECOND", v, _epoch())
+        ).alias(c)
+    return v.alias(c)
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
@@ -49,14 +77,16 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     ``row_number()`` window: the partial aggregate before the shuffle collapses each map
     partition's copies of a key into one row, so a key holding a large share of all rows
     (a hot key, or the null key) is reduced where it is read instead of arriving whole at a
-    single task.
+    single task.  The ordering struct doubles as the row: each column is one field (see
+    ``_order_field``), decoded after the aggregate.
     """
     cols = df.columns
+    types = dict(df.dtypes)
     order = list(order_by) if order_by is not None else list(cols)
     order += [c for c in cols if c not in order]
-    packed = F.struct(*_nulls_last_key(order))
-    picked = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return picked.select(*[F.col(f"_first._v{order.index(c)}").alias(c) for c in cols])
+    fields = [f for c in order for f in _order_field(c, types[c])]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    return picked.select(*[_decoded("_first", c, types[c]) for c in cols])
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from citylayers.operators.ranking import pivot_month_by_category, rank_totals, t
 from citylayers.plans.inputs import silver_requests
 from citylayers.plans.sql import monthly_counts_sql, top_by_month_sql, with_silver
 from citylayers.schemas import monthly_counts_schema, monthly_series_schema
+from citylayers.session import cut_lineage
 from citylayers.sources.tables import READY, read_if_ready
 
 TOP_K = 3
@@ -29,7 +30,10 @@ def report_from_table(spark: SparkSession, gold_path: str, dimension: str, k: in
 
 
 def _gold(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
-    return monthly_counts(silver_requests(spark, tables_dir), dimension)
+    """Monthly counts, materialised once in the checkpoint folder: the reports read them
+    several times (totals, leaders, the join back), and they are small, while the
+    deduplication behind them is the expensive step."""
+    return cut_lineage(monthly_counts(silver_requests(spark, tables_dir), dimension))
 
 
 def top_types_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
