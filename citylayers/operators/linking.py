@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, previous_in_group, runs_in_group
 
-def incident_components(silver: DataFrame, max_gap_seconds: int = 24 * 3600) -> DataFrame:
+
+def incident_components(
+    silver: DataFrame, max_gap_seconds: int = 24 * 3600, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS
+) -> DataFrame:
     """Connected components of "same type and address, at most a day apart".
 
     Within one type and address, sorted by time, two requests are linked when they are at
     most a day apart, and then so is every request between them; the components are the
     runs of consecutive requests whose gaps are all at most a day.  That turns transitive
-    closure into a running sum over one sort, with no pairwise join.
+    closure into a running count over one sort, with no pairwise join.  Each component's
+    smallest key and size come from an aggregate by run (partial aggregation absorbs a
+    huge component) joined back by run id.
     """
     rows = silver.filter(
         F.col("unique_key").isNotNull()
@@ -21,14 +27,12 @@ def incident_components(silver: DataFrame, max_gap_seconds: int = 24 * 3600) ->
         & F.col("created_date").isNotNull()
     ).select("unique_key", "complaint_type", "incident_address", "created_date")
     place = ["complaint_type", "incident_address"]
-    w = Window.partitionBy(*place).orderBy("created_date", "unique_key")
-    gap = F.timestamp_diff("SECOND", F.lag("created_date").over(w), F.col("created_date"))
-    runs = rows.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_seconds), 1).otherwise(0)).withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    comp = Window.partitionBy(*place, "_run")
-    return runs.select(
-        "unique_key",
-        F.min("unique_key").over(comp).alias("incident_key"),
-        F.count(F.lit(1)).over(comp).alias("incident_size"),
+    order = ["created_date", "unique_key"]
+    with_prev = previous_in_group(rows, place, order, ["created_date"], hot_group_rows)
+    gap = F.timestamp_diff("SECOND", F.col("prev_created_date"), F.col("created_date"))
+    runs = runs_in_group(with_prev, place, order, gap.isNull() | (gap > max_gap_seconds), hot_group_rows)
+    run_key = [*place, "run_id"]
+    sizes = runs.groupBy(*run_key).agg(
+        F.min("unique_key").alias("incident_key"), F.count(F.lit(1)).alias("incident_size")
     )
+    return runs.join(sizes, run_key).select("unique_key", "incident_key", "incident_size")
