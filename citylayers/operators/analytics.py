@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylayers.functions.dates import year_month_label
+from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, running_total_in_group
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -31,20 +32,23 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_percentiles(values: DataFrame, keys: Sequence[str], value: str, fractions: dict[str, float]) -> DataFrame:
+def exact_percentiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: dict[str, float],
+    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
+) -> DataFrame:
     """Per group, for each p: the smallest value v with at least a fraction p of values <= v.
 
     Values are first counted per (group, value) with a partial aggregate, so the running
-    count runs over distinct values of a group, not over its rows.
+    count runs over distinct values of a group, not over its rows, and a group with very
+    many distinct values is split across slices (see :func:`running_total_in_group`).
     """
     counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = counted.withColumns(
-        {
-            "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-            "_n": F.sum("_c").over(Window.partitionBy(*keys)),
-        }
-    )
+    totals = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    running = running_total_in_group(counted, keys, [value], "_c", "_cum", hot_group_rows)
+    ranked = join_on_keys(running, totals, keys)
     aggs = [
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col(value))).alias(name)
         for name, p in fractions.items()

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, running_total_in_group
 
-def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, key: str = "unique_key") -> DataFrame:
+
+def stratified_sample(
+    df: DataFrame,
+    stratum: str,
+    fraction: float,
+    seed: int,
+    key: str = "unique_key",
+    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
+) -> DataFrame:
     """About ``fraction`` of each stratum's rows, the same rows for the same seed and input.
 
     Each row gets a pseudo-random rank from a hash of its key and the seed, independent of
     partitioning.  A stratum of n rows keeps its round(fraction * n) lowest-ranked rows, at
     least one when fraction * n >= 1.  To keep a large stratum out of one task, a cheap hash
     pre-filter first keeps rows ranked below a generous threshold (about 2*fraction + 20/n);
-    only those few candidates are ordered per stratum.
+    only those few candidates are ordered per stratum, and a stratum with too many
+    candidates for one task is ranked across slices.
     """
     rank = F.xxhash64(F.coalesce(F.col(key), F.lit("\u0000null")), F.lit(seed))
     unit = (F.abs(rank % F.lit(1_000_000_007)).cast("double") / F.lit(1_000_000_007.0)).alias("_u")
@@ -27,6 +37,5 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int, k
         }
     )
     candidates = with_u.join(plan, stratum, "left").filter(F.col("_u") <= F.col("_cut"))
-    w = Window.partitionBy(stratum).orderBy("_u", key)
-    picked = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("_k"))
-    return picked.select(*df.columns)
+    ranked = running_total_in_group(candidates, [stratum], ["_u", key], None, "_r", hot_group_rows)
+    return ranked.filter(F.col("_r") <= F.col("_k")).select(*df.columns)

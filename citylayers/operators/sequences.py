@@ -113,3 +113,46 @@ def runs_in_group(
         .withColumn("run_id", F.col("_offset") + F.col("_local"))
         .drop("_slice", "_start", "_local", "_offset")
     )
+
+
+def _same_keys(cols: Sequence[str], other_prefix: str) -> Column:
+    cond = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"{other_prefix}{c}"))
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def running_total_in_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    weight_col: str | None = None,
+    out_col: str = "running_total",
+    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
+    n_slices: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the running sum of ``weight_col`` (1 per row when None) within the
+    group, in ``order_cols`` order, including the current row.  With a unique order this is
+    the row number within the group.
+
+    A large group is split across range slices; its rows in each slice add the totals of
+    the same group in earlier slices, taken from a per-(slice, group) table.
+    """
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    keys = [*group_cols, *order_cols]
+    if largest_group(df, group_cols) <= hot_group_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(out_col, F.sum(weight).over(w))
+    sliced = _slices(df, keys, n_slices).withColumn("_w", weight)
+    in_part = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumn("_local", F.sum("_w").over(in_part))
+    per_slice = sliced.groupBy("_slice", *group_cols).agg(F.sum("_w").alias("_part"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select(
+        F.col("_slice").alias("_c_slice"),
+        *[F.col(g).alias(f"_c_{g}") for g in group_cols],
+        F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_carry"),
+    )
+    joined = local.join(carry, (F.col("_slice") == F.col("_c_slice")) & _same_keys(group_cols, "_c_"))
+    return joined.withColumn(out_col, F.col("_local") + F.col("_carry")).select(*df.columns, out_col)

@@ -1,4 +1,4 @@
-"""Analytic and update-feed queries against their reference SQL on the odd tables."""
+"""Analytic and update-feed queries against the SQL stating their results on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Layer stages and the stored-layer queries against their reference SQL."""
+"""Layer stages and the stored-layer queries against the SQL stating their results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The leading-category reports against their reference SQL, on the small and the odd tables."""
+"""The leading-category reports against the SQL stating their results, on the small and the odd tables."""
 
 from __future__ import annotations
 
