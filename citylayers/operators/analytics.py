@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from citylayers.functions.dates import year_month_label
 from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, running_total_in_group
+from citylayers.session import cut_lineage
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -45,7 +46,9 @@ def exact_percentiles(
     count runs over distinct values of a group, not over its rows, and a group with very
     many distinct values is split across slices (see :func:`running_total_in_group`).
     """
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Materialised once: the group-size check, the running counts and the totals all read
+    # it, and it is far smaller than the rows it counts.
+    counted = cut_lineage(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
     totals = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     running = running_total_in_group(counted, keys, [value], "_c", "_cum", hot_group_rows)
     ranked = join_on_keys(running, totals, keys)
@@ -226,7 +229,8 @@ def resolution_hours(silver: DataFrame) -> DataFrame:
 
 
 def resolution_hours_by_type(silver: DataFrame) -> DataFrame:
-    hours = resolution_hours(silver)
+    # Narrow (type, year, hours) rows, materialised once for the two aggregates below.
+    hours = cut_lineage(resolution_hours(silver))
     stats = hours.groupBy("complaint_type", "year").agg(
         F.count(F.lit(1)).alias("n"), F.avg("hours").alias("mean_hours")
     )

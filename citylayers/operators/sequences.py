@@ -26,6 +26,16 @@ def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
     return int(row[0] or 0)
 
 
+def _fits(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int, largest: int | None) -> bool:
+    """Whether the largest group fits one task.  ``largest`` lets a caller pass a size
+    measured on cheaper data (an upper bound, such as the raw rows before deduplication);
+    otherwise ``df`` is measured, which runs its plan once more."""
+    if hot_group_rows <= 0:
+        return False
+    size = largest if largest is not None else largest_group(df, group_cols)
+    return size <= hot_group_rows
+
+
 def _slices(df: DataFrame, sort_cols: Sequence[str], n_slices: int | None) -> DataFrame:
     n = n_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
@@ -41,11 +51,12 @@ def previous_in_group(
     value_cols: Sequence[str],
     hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     n_slices: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each value column: its value on the previous row of the same
     group in ``order_cols`` order (ascending, nulls first), or null on a group's first row."""
     keys = [*group_cols, *order_cols]
-    if largest_group(df, group_cols) <= hot_group_rows:
+    if _fits(df, group_cols, hot_group_rows, largest):
         w = Window.partitionBy(*group_cols).orderBy(*order_cols)
         return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in value_cols})
 
@@ -86,6 +97,7 @@ def runs_in_group(
     starts_run: Column,
     hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     n_slices: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``run_id``: rows of a group in order, a new run wherever ``starts_run`` (an
     expression over the row and its ``prev_*`` columns) is true or a group begins.
@@ -94,7 +106,7 @@ def runs_in_group(
     slice and offset by the starts of earlier slices, so they are unique across groups.
     """
     keys = [*group_cols, *order_cols]
-    if largest_group(df, group_cols) <= hot_group_rows:
+    if _fits(df, group_cols, hot_group_rows, largest):
         flagged = df.withColumn("_start", starts_run.cast("int"))
         w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
         # Within a group the running count numbers its runs; the group itself keeps them apart.
@@ -131,6 +143,7 @@ def running_total_in_group(
     out_col: str = "running_total",
     hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     n_slices: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the running sum of ``weight_col`` (1 per row when None) within the
     group, in ``order_cols`` order, including the current row.  With a unique order this is
@@ -141,7 +154,7 @@ def running_total_in_group(
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
     keys = [*group_cols, *order_cols]
-    if largest_group(df, group_cols) <= hot_group_rows:
+    if _fits(df, group_cols, hot_group_rows, largest):
         w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out_col, F.sum(weight).over(w))
     sliced = _slices(df, keys, n_slices).withColumn("_w", weight)
