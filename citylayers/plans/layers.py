@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from citylayers.schemas import (
     SILVER_SCHEMA,
     monthly_counts_schema,
 )
-from citylayers.session import new_work_dir
+from citylayers.session import cut_lineage, new_work_dir
 from citylayers.sources.csv_exports import loadable_rows, parse_export_lines, quarantined_records, screen_records
 from citylayers.sources.tables import (
     MISSING,
@@ -59,8 +59,14 @@ class StageResult:
     outputs: tuple[str, ...] = ()
 
 
-def _count(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> int:
-    return table_scan(spark, path, fmt, schema).count()
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter that fills in while the write runs: no second job."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def _rows(obs: Observation) -> int:
+    return int(obs.get["rows"])
 
 
 def bronze_stage(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False) -> StageResult:
@@ -70,13 +76,15 @@ def bronze_stage(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False
     lines = table_scan(spark, cfg.raw_exports, "parquet", CSV_LINES_SCHEMA)
     outputs = [cfg.bronze]
     if quarantine:
-        screened = screen_records(lines)
+        # Parsed once and materialised; both outputs are split from that copy.
+        screened = cut_lineage(screen_records(lines).drop("fields"))
         table_overwrite(quarantined_records(screened), cfg.quarantine, cfg.table_format)
-        table_overwrite(loadable_rows(screened), cfg.bronze, cfg.table_format)
+        rows, obs = _counted(loadable_rows(screened))
         outputs.append(cfg.quarantine)
     else:
-        table_overwrite(parse_export_lines(lines), cfg.bronze, cfg.table_format)
-    return StageResult("bronze", WRITTEN, _count(spark, cfg.bronze, REQUEST_SCHEMA, cfg.table_format), tuple(outputs))
+        rows, obs = _counted(parse_export_lines(lines))
+    table_overwrite(rows, cfg.bronze, cfg.table_format)
+    return StageResult("bronze", WRITTEN, _rows(obs), tuple(outputs))
 
 
 def silver_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
@@ -84,8 +92,9 @@ def silver_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
     if input_status(spark, cfg.bronze, cfg.table_format, REQUEST_SCHEMA) == MISSING:
         return StageResult("silver", SKIPPED, None)
     bronze = table_scan(spark, cfg.bronze, cfg.table_format, REQUEST_SCHEMA)
-    table_overwrite_partitioned(clean_requests(bronze), cfg.silver, cfg.table_format, ("year", "month"))
-    return StageResult("silver", WRITTEN, _count(spark, cfg.silver, SILVER_SCHEMA, cfg.table_format), (cfg.silver,))
+    rows, obs = _counted(clean_requests(bronze))
+    table_overwrite_partitioned(rows, cfg.silver, cfg.table_format, ("year", "month"))
+    return StageResult("silver", WRITTEN, _rows(obs), (cfg.silver,))
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
@@ -102,12 +111,11 @@ def gold_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
         return StageResult("gold", SKIPPED, None)
     silver = table_scan(spark, cfg.silver, cfg.table_format, SILVER_SCHEMA)
     tables = gold_tables(silver)
-    table_overwrite(tables["top_complaints"], cfg.top_complaints, cfg.table_format)
-    table_overwrite(tables["by_borough"], cfg.by_borough, cfg.table_format)
-    rows = _count(spark, cfg.top_complaints, monthly_counts_schema("complaint_type"), cfg.table_format) + _count(
-        spark, cfg.by_borough, monthly_counts_schema("borough"), cfg.table_format
-    )
-    return StageResult("gold", WRITTEN, rows, (cfg.top_complaints, cfg.by_borough))
+    types, types_obs = _counted(tables["top_complaints"])
+    boroughs, boroughs_obs = _counted(tables["by_borough"])
+    table_overwrite(types, cfg.top_complaints, cfg.table_format)
+    table_overwrite(boroughs, cfg.by_borough, cfg.table_format)
+    return StageResult("gold", WRITTEN, _rows(types_obs) + _rows(boroughs_obs), (cfg.top_complaints, cfg.by_borough))
 
 
 def run_layers(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False) -> list[StageResult]:
