@@ -26,6 +26,10 @@ class LayerConfig:
     quarantine: str
     export_ledger: str
     table_format: str = "parquet"
+    # "lines": raw_exports is a table of export lines (file_name, line_no, line);
+    # "csv": raw_exports is a folder of CSV export files, found by raw_glob below it.
+    raw_layout: str = "lines"
+    raw_glob: str = "**/*.csv"
     dimensions: tuple[str, ...] = field(default=("complaint_type", "borough"))
     top_k: int = 3
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ from citylayers.schemas import (
 )
 from citylayers.session import cut_lineage, new_work_dir
 from citylayers.sources.csv_exports import loadable_rows, parse_export_lines, quarantined_records, screen_records
+from citylayers.sources.csv_files import export_file_lines
 from citylayers.sources.tables import (
     MISSING,
     input_status,
@@ -69,11 +71,25 @@ def _rows(obs: Observation) -> int:
     return int(obs.get["rows"])
 
 
-def bronze_stage(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False) -> StageResult:
-    """Land the export lines at ``cfg.raw_exports`` as the bronze table."""
+def _raw_lines(spark: SparkSession, cfg: LayerConfig) -> DataFrame | None:
+    """Export lines from the configured raw layout, or None when the input is missing."""
+    if cfg.raw_layout == "csv":
+        try:
+            return export_file_lines(spark, f"{cfg.raw_exports.rstrip('/')}/{cfg.raw_glob}", cfg.raw_exports)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
     if input_status(spark, cfg.raw_exports, "parquet", CSV_LINES_SCHEMA) == MISSING:
+        return None
+    return table_scan(spark, cfg.raw_exports, "parquet", CSV_LINES_SCHEMA)
+
+
+def bronze_stage(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False) -> StageResult:
+    """Land the raw exports at ``cfg.raw_exports`` as the bronze table."""
+    lines = _raw_lines(spark, cfg)
+    if lines is None:
         return StageResult("bronze", SKIPPED, None)
-    lines = table_scan(spark, cfg.raw_exports, "parquet", CSV_LINES_SCHEMA)
     outputs = [cfg.bronze]
     if quarantine:
         # Parsed once and materialised; both outputs are split from that copy.

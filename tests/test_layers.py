@@ -74,3 +74,24 @@ def test_quarantine_and_loadable_records_cover_all_records(spark, odd_dir, scrat
         "bad_timestamp",
         "bad_number",
     }
+
+
+def test_bronze_from_csv_files_equals_bronze_from_lines(spark, odd_dir, scratch_dir):
+    import os
+
+    lines = spark.read.parquet(f"{odd_dir}/request_csv_lines.parquet").toPandas()
+    landing = f"{scratch_dir}/landing"
+    for name, group in lines.sort_values(["file_name", "line_no"]).groupby("file_name"):
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(group["line"]))
+    from_files = replace(LayerConfig.under(scratch_dir + "/a"), raw_exports=landing, raw_layout="csv", raw_glob="exports/*/*.csv")
+    from_lines = replace(LayerConfig.under(scratch_dir + "/b"), raw_exports=table_path(odd_dir, "request_csv_lines"))
+    a = layers.bronze_stage(spark, from_files)
+    b = layers.bronze_stage(spark, from_lines)
+    assert a.status == b.status == "written" and a.rows_written == b.rows_written
+    fa, fb = spark.read.parquet(from_files.bronze), spark.read.parquet(from_lines.bronze)
+    assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
+    missing = replace(from_files, raw_exports=scratch_dir + "/nothing-here")
+    assert layers.bronze_stage(spark, missing).status == "skipped"
