@@ -15,7 +15,14 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only for an unconfigured local session."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session has no SparkContext handle; only the setting can be read.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set for this remote session") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
