@@ -244,6 +244,12 @@ def _profile_select(name: str, type_name: str) -> str:
     )
 
 
+APPROX_TOP_ADDRESSES_SQL = with_silver(
+    "SELECT year, CAST(rnk AS INTEGER) AS rank, incident_address, CAST(c AS BIGINT) AS approx_count FROM ("
+    "SELECT year, incident_address, count(*) AS c, row_number() OVER (PARTITION BY year "
+    "ORDER BY count(*) DESC, incident_address ASC) AS rnk FROM silver "
+    "WHERE year IS NOT NULL AND incident_address IS NOT NULL GROUP BY year, incident_address) WHERE rnk <= 20"
+)
 DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(_profile_select(n, t.simpleString()) for n, t in REQUEST_FIELDS)
 DUPLICATE_KEY_REPORT_SQL = (
     "WITH v AS (SELECT DISTINCT * FROM service_requests WHERE unique_key IS NOT NULL), "
