@@ -122,3 +122,15 @@ TYPE_RANK_BY_YEAR_SQL = with_silver(
 )
 YEARLY_TYPE_LEADERS_SQL = _leaders_sql("complaint_type")
 YEARLY_BOROUGH_LEADERS_SQL = _leaders_sql("borough")
+
+
+
+def _matrix_sql(series_sql: str, dimension: str) -> str:
+    return (
+        f"WITH series AS ({series_sql}) SELECT * FROM (PIVOT series ON {dimension} "
+        "USING CAST(coalesce(sum(count), 0) AS BIGINT) GROUP BY year_month) ORDER BY year_month"
+    )
+
+
+TYPE_MONTH_MATRIX_SQL = _matrix_sql(TOP_TYPES_BY_MONTH_SQL, "complaint_type")
+BOROUGH_MONTH_MATRIX_SQL = _matrix_sql(TOP_BOROUGHS_BY_MONTH_SQL, "borough")

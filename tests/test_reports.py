@@ -11,6 +11,8 @@ CASES = [
     (reports.top_types_by_month, reports.TOP_TYPES_BY_MONTH_SQL, "year_month"),
     (reports.top_boroughs_by_month, reports.TOP_BOROUGHS_BY_MONTH_SQL, "year_month"),
     (reports.top_agencies_by_month, reports.TOP_AGENCIES_BY_MONTH_SQL, "year_month"),
+    (reports.type_month_matrix, reports.TYPE_MONTH_MATRIX_SQL, "year_month"),
+    (reports.borough_month_matrix, reports.BOROUGH_MONTH_MATRIX_SQL, "year_month"),
     (reports.yearly_type_totals, reports.YEARLY_TYPE_TOTALS_SQL, None),
     (reports.yearly_borough_totals, reports.YEARLY_BOROUGH_TOTALS_SQL, None),
     (reports.type_rank_by_year, reports.TYPE_RANK_BY_YEAR_SQL, None),
