@@ -188,15 +188,18 @@ class CsvLayout:
 
     timestamp_ntz_format: str = "yyyy-MM-dd HH:mm:ss"
 
-    def options(self) -> dict[str, str]:
+    def options(self, writing: bool) -> dict[str, str]:
+        # Written, null is an empty field and an empty string the quoted field "".  Read,
+        # an unquoted empty field stands for null and a quoted one for the empty string;
+        # the reader's null marker is set to text no field holds so the two stay apart.
         return {
             "header": "true",
             "quote": '"',
             "escape": '"',
             "multiLine": "true",
             "timestampNTZFormat": self.timestamp_ntz_format,
-            "nullValue": "",
-            "emptyValue": '""',
+            "nullValue": "" if writing else "\u0000\u0000null\u0000\u0000",
+            "emptyValue": '""' if writing else "",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
@@ -216,9 +219,9 @@ def csv_sample_export(
     strings as "" so the two stay apart.
     """
     sample = preview_rows(df, n, order_by)
-    sample.coalesce(1).write.mode("overwrite").options(**layout.options()).csv(path)
+    sample.coalesce(1).write.mode("overwrite").options(**layout.options(writing=True)).csv(path)
 
 
 def read_csv_sample(spark: SparkSession, path: str, schema: T.StructType, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read a file written by :func:`csv_sample_export` back with its schema."""
-    return spark.read.schema(schema).options(**layout.options()).csv(path)
+    return spark.read.schema(schema).options(**layout.options(writing=False)).csv(path)
