@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylayers.llm import decontamination, mixing, simhash, token_counts, token_files, toxicity, url_filter
+from citylayers.llm import decontamination, embedding_dedup, language_model, line_dedup, mixing, simhash, token_counts, token_files, toxicity, url_filter
 from citylayers.plans.inputs import table_path
 from citylayers.session import new_work_dir
 
@@ -103,3 +103,32 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def document_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = language_model.score_documents(docs, id_remainder(5) != 1)
+    return scored.withColumn("held_out", ~F.col("training")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many lines it has and which repeat a line kept elsewhere."""
+    docs = _table(spark, tables_dir, "documents")
+    lines = line_dedup.near_duplicate_lines(docs, threshold=0.8)
+    found = lines.groupBy("doc_id").agg(
+        F.count("*").alias("n_lines"),
+        F.array_sort(F.collect_list(F.when(~F.col("kept"), F.col("line_no")))).alias("dropped"),
+    )
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings at a cosine of 0.95 or more."""
+    return embedding_dedup.near_duplicate_embeddings(_table(spark, tables_dir, "embeddings"), threshold=0.95)
