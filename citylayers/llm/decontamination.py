@@ -8,14 +8,27 @@ functions; only the benchmark's windows are sent to all executors, and only whil
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylayers.llm.components import saved
 from citylayers.llm.text import ascii_lower
 
-#: Words are runs of letters, digits and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _runs_without(excluded: Callable[[str], bool]) -> str:
+    """Pattern of runs free of the ASCII characters for which ``excluded`` holds.
+
+    Each is named by itself: Java looks single characters up in a table but tests ranges in turn.
+    """
+    return "[^" + "".join(f"\\x{c:02X}" for c in range(128) if excluded(chr(c))) + "]+"
+
+
+#: Words are runs of letters, digits and non-ASCII characters; capitals are put in lower case first.
+WORD = _runs_without(lambda c: not c.isalnum() or c.isupper())
+ANY_CASE_WORD = _runs_without(lambda c: not c.isalnum())
 GRAM = 5
 WINDOW = 2 * GRAM
 #: Benchmark windows up to this many rows (about 100 bytes each) are broadcast; more are shuffled.
@@ -169,7 +182,7 @@ def find_contamination(
         )
     )
     counted = docs.withColumn(
-        "n_words", F.coalesce(F.regexp_count(text, F.lit(WORD.replace(r"\x60", r"\x40\x5B-\x60"))), F.lit(0)).cast("long")
+        "n_words", F.coalesce(F.regexp_count(text, F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long")
     )
     return (
         counted.withColumn("_key", key)
