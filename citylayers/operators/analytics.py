@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylayers.functions.dates import year_month_label
-from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, running_total_in_group
+from citylayers.operators.sequences import running_total_in_group
 from citylayers.session import cut_lineage
 
 
@@ -38,7 +38,6 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     fractions: dict[str, float],
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Per group, for each p: the smallest value v with at least a fraction p of values <= v.
 
@@ -50,7 +49,7 @@ def exact_percentiles(
     # it, and it is far smaller than the rows it counts.
     counted = cut_lineage(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
     totals = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    running = running_total_in_group(counted, keys, [value], "_c", "_cum", hot_group_rows)
+    running = running_total_in_group(counted, keys, [value], "_c", "_cum")
     ranked = join_on_keys(running, totals, keys)
     aggs = [
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * F.lit(p)), F.col(value))).alias(name)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, largest_group, previous_in_group, runs_in_group
+from citylayers.operators.sequences import previous_in_group, runs_in_group
 
 
 def incident_components(
-    silver: DataFrame, max_gap_seconds: int = 24 * 3600, hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS
+    silver: DataFrame, max_gap_seconds: int = 24 * 3600
 ) -> DataFrame:
     """Connected components of "same type and address, at most a day apart".
 
@@ -28,11 +28,9 @@ def incident_components(
     ).select("unique_key", "complaint_type", "incident_address", "created_date")
     place = ["complaint_type", "incident_address"]
     order = ["created_date", "unique_key"]
-    # Measured once for both ordered steps; each measurement replays the plan behind rows.
-    largest = largest_group(rows, place) if hot_group_rows > 0 else None
-    with_prev = previous_in_group(rows, place, order, ["created_date"], hot_group_rows, largest=largest)
+    with_prev = previous_in_group(rows, place, order, ["created_date"])
     gap = F.timestamp_diff("SECOND", F.col("prev_created_date"), F.col("created_date"))
-    runs = runs_in_group(with_prev, place, order, gap.isNull() | (gap > max_gap_seconds), hot_group_rows, largest=largest)
+    runs = runs_in_group(with_prev, place, order, gap.isNull() | (gap > max_gap_seconds))
     run_key = [*place, "run_id"]
     sizes = runs.groupBy(*run_key).agg(
         F.min("unique_key").alias("incident_key"), F.count(F.lit(1)).alias("incident_size")

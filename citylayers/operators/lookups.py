@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from citylayers.functions.text import is_blank
 
-# A lookup is broadcast only when a count proves it this small; otherwise the join is
-# left to the planner.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_side(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` marked for broadcast when a count shows at most ``max_rows`` rows."""
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
-
 
 def agency_code_validation(silver: DataFrame, agencies: DataFrame) -> DataFrame:
     """Per distinct agency value: known code?, rows, rows whose name differs from the
     lookup's, and the lookup code matching after trimming and upper-casing."""
-    lookup = small_side(agencies.select("agency", F.col("agency_name").alias("_lookup_name")))
+    lookup = agencies.select("agency", F.col("agency_name").alias("_lookup_name"))
     per_name = silver.groupBy("agency", "agency_name").agg(F.count(F.lit(1)).alias("_n"))
     joined = per_name.join(lookup, "agency", "left")
     known = F.col("_lookup_name").isNotNull()
@@ -30,7 +21,7 @@ def agency_code_validation(silver: DataFrame, agencies: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.sum(F.when(mismatch, F.col("_n")).otherwise(0)).cast("bigint").alias("n_name_mismatch"),
     )
-    suggestions = small_side(agencies.select(F.col("agency").alias("suggested")))
+    suggestions = agencies.select(F.col("agency").alias("suggested"))
     return per_value.join(
         suggestions, F.upper(F.trim(per_value["agency"])) == suggestions["suggested"], "left"
     ).select("agency", "known", "n_rows", "n_name_mismatch", "suggested")
@@ -43,7 +34,7 @@ def agency_group_monthly_counts(silver: DataFrame, agencies: DataFrame) -> DataF
     and month rather than one per request.
     """
     monthly = silver.groupBy("agency", "year", "month").agg(F.count(F.lit(1)).alias("_n"))
-    lookup = small_side(agencies.select("agency", "agency_group"))
+    lookup = agencies.select("agency", "agency_group")
     grouped = monthly.join(lookup, "agency", "left").withColumn(
         "agency_group", F.coalesce(F.col("agency_group"), F.lit("Unknown"))
     )

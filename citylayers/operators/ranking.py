@@ -86,10 +86,7 @@ def pivot_month_by_category(
     cats = list(categories)
     if not cats:
         return series.select(index).distinct().orderBy(index)
-    # Every index value keeps its row even when all its categories are null or unlisted.
-    wide = series.groupBy(index).pivot(column, cats).agg(F.sum(value).cast("bigint"))
-    filled = wide.select(
-        F.col(index),
-        *[F.coalesce(F.col(f"`{c}`"), F.lit(0).cast("bigint")).alias(c) for c in cats],
-    )
+    # Sums under a condition, not a pivot: columns found by name would mix up values that differ in case.
+    cells = [F.sum(F.when(F.col(column) == F.lit(c), F.col(value))) for c in cats]
+    filled = series.groupBy(index).agg(*(F.coalesce(x, F.lit(0)).cast("bigint").alias(c) for x, c in zip(cells, cats)))
     return filled.orderBy(index)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylayers.operators.sequences import DEFAULT_HOT_GROUP_ROWS, running_total_in_group
+from citylayers.operators.sequences import running_total_in_group
 
 
 def stratified_sample(
@@ -14,7 +14,6 @@ def stratified_sample(
     fraction: float,
     seed: int,
     key: str = "unique_key",
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """About ``fraction`` of each stratum's rows, the same rows for the same seed and input.
 
@@ -37,5 +36,5 @@ def stratified_sample(
         }
     )
     candidates = with_u.join(plan, stratum, "left").filter(F.col("_u") <= F.col("_cut"))
-    ranked = running_total_in_group(candidates, [stratum], ["_u", key], None, "_r", hot_group_rows)
+    ranked = running_total_in_group(candidates, [stratum], ["_u", key], None, "_r")
     return ranked.filter(F.col("_r") <= F.col("_k")).select(*df.columns)

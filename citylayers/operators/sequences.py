@@ -2,11 +2,10 @@
 
 A window partitioned by a group key sends each group to one task.  That is fine while
 groups are small, but a single request or address holding a large share of all rows
-would then be processed by one task.  Here the largest group is measured first (one
-narrow aggregate).  Below ``hot_group_rows`` the plain window is used.  Above it, rows are
-range-partitioned on (group, order): the sampled range bounds split a hot group across
-many slices, each slice is processed in order by its own task, and the one row per slice
-needed to stitch neighbouring slices together travels through a small per-slice table.
+would then be processed by one task.  So rows are range-partitioned on (group, order): the
+sampled range bounds split a large group across many slices, each slice is processed in
+order by its own task, and the one row per slice needed to stitch neighbouring slices
+together travels through a small per-slice table.
 """
 
 from __future__ import annotations
@@ -18,23 +17,6 @@ from pyspark.sql import functions as F
 
 from citylayers.session import cut_lineage
 
-DEFAULT_HOT_GROUP_ROWS = 5_000_000
-
-
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    row = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def _fits(df: DataFrame, group_cols: Sequence[str], hot_group_rows: int, largest: int | None) -> bool:
-    """Whether the largest group fits one task.  ``largest`` lets a caller pass a size
-    measured on cheaper data (an upper bound, such as the raw rows before deduplication);
-    otherwise ``df`` is measured, which runs its plan once more."""
-    if hot_group_rows <= 0:
-        return False
-    size = largest if largest is not None else largest_group(df, group_cols)
-    return size <= hot_group_rows
-
 
 def _slices(df: DataFrame, sort_cols: Sequence[str], n_slices: int | None) -> DataFrame:
     n = n_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -49,17 +31,11 @@ def previous_in_group(
     group_cols: Sequence[str],
     order_cols: Sequence[str],
     value_cols: Sequence[str],
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     n_slices: int | None = None,
-    largest: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each value column: its value on the previous row of the same
     group in ``order_cols`` order (ascending, nulls first), or null on a group's first row."""
     keys = [*group_cols, *order_cols]
-    if _fits(df, group_cols, hot_group_rows, largest):
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in value_cols})
-
     sliced = _slices(df, keys, n_slices)
     in_slice = Window.partitionBy("_slice").orderBy(*keys)
     same_group_as_prev = None
@@ -95,9 +71,7 @@ def runs_in_group(
     group_cols: Sequence[str],
     order_cols: Sequence[str],
     starts_run: Column,
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     n_slices: int | None = None,
-    largest: int | None = None,
 ) -> DataFrame:
     """Add ``run_id``: rows of a group in order, a new run wherever ``starts_run`` (an
     expression over the row and its ``prev_*`` columns) is true or a group begins.
@@ -106,11 +80,6 @@ def runs_in_group(
     slice and offset by the starts of earlier slices, so they are unique across groups.
     """
     keys = [*group_cols, *order_cols]
-    if _fits(df, group_cols, hot_group_rows, largest):
-        flagged = df.withColumn("_start", starts_run.cast("int"))
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        # Within a group the running count numbers its runs; the group itself keeps them apart.
-        return flagged.withColumn("run_id", F.sum("_start").over(w)).drop("_start")
     sliced = _slices(df, keys, n_slices)
     in_slice = Window.partitionBy("_slice").orderBy(*keys)
     flagged = sliced.withColumn("_start", starts_run.cast("long"))
@@ -141,9 +110,7 @@ def running_total_in_group(
     order_cols: Sequence[str],
     weight_col: str | None = None,
     out_col: str = "running_total",
-    hot_group_rows: int = DEFAULT_HOT_GROUP_ROWS,
     n_slices: int | None = None,
-    largest: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the running sum of ``weight_col`` (1 per row when None) within the
     group, in ``order_cols`` order, including the current row.  With a unique order this is
@@ -154,9 +121,6 @@ def running_total_in_group(
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
     keys = [*group_cols, *order_cols]
-    if _fits(df, group_cols, hot_group_rows, largest):
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(out_col, F.sum(weight).over(w))
     sliced = _slices(df, keys, n_slices).withColumn("_w", weight)
     in_part = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_local", F.sum("_w").over(in_part))

@@ -69,17 +69,3 @@ def test_stratified_sample_sizes_and_repeatability(spark, odd_dir):
     again = sorted(r.unique_key for r in analytics.stratified_sample_by_type(spark, odd_dir).select("unique_key").collect())
     assert keys == again and len(keys) == len(set(keys))
     assert first.exceptAll(silver).count() == 0
-
-
-def test_sliced_ranks_equal_plain_ranks(spark, odd_dir):
-    from citylayers.operators.analytics import exact_percentiles
-    from citylayers.operators.sampling import stratified_sample
-
-    silver = silver_requests(spark, odd_dir)
-    plain = stratified_sample(silver, "complaint_type", 0.01, 5)
-    sliced = stratified_sample(silver, "complaint_type", 0.01, 5, hot_group_rows=0)
-    assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
-    hours = resolution_hours(silver)
-    a = exact_percentiles(hours, ["complaint_type", "year"], "hours", {"m": 0.5, "p": 0.9})
-    b = exact_percentiles(hours, ["complaint_type", "year"], "hours", {"m": 0.5, "p": 0.9}, hot_group_rows=0)
-    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

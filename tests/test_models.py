@@ -75,18 +75,3 @@ def test_forecast_one_row_per_type(spark, small_dir):
     fc = models.monthly_volume_forecast(spark, small_dir)
     assert fc.count() == fc.select("complaint_type").distinct().count()
     assert fc.filter(F.col("forecast_count") < 0).count() == 0
-
-
-def test_sliced_sequences_equal_plain_windows(spark, odd_dir):
-    from citylayers.operators.linking import incident_components
-    from citylayers.operators.updates import status_transitions
-    from citylayers.plans.inputs import request_updates
-
-    silver = silver_requests(spark, odd_dir)
-    plain = incident_components(silver)
-    sliced = incident_components(silver, hot_group_rows=0)
-    assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
-    updates = request_updates(spark, odd_dir)
-    a = status_transitions(updates)
-    b = status_transitions(updates, hot_group_rows=0)
-    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

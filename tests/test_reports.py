@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from citylayers.functions.text import normalise_header_name
+from citylayers.operators.ranking import pivot_month_by_category
 from citylayers.plans import reports
 from tests.oracle import assert_same_rows
 
@@ -26,3 +28,16 @@ CASES = [
 def test_report_matches_sql(spark, request, job, sql, ordered, which):
     tables = request.getfixturevalue(which)
     assert assert_same_rows(job(spark, tables), sql, tables, ordered) > 0
+
+
+def test_matrix_keeps_names_that_look_alike_apart(spark):
+    rows = [("2020-01", "EASTMOOR", 1), ("2020-01", "Eastmoor", 2), ("2020-02", "a`b", 3), ("2020-02", "", 4)]
+    series = spark.createDataFrame(rows, "year_month string, borough string, count long")
+    matrix = pivot_month_by_category(series, "year_month", "borough")
+    assert matrix.columns == ["year_month", "", "EASTMOOR", "Eastmoor", "a`b"]
+    assert [tuple(r) for r in matrix.collect()] == [("2020-01", 0, 1, 2, 0), ("2020-02", 4, 0, 0, 3)]
+
+
+def test_header_names_ignore_surrounding_white_space(spark):
+    row = spark.createDataFrame([("\t Unique   Key\r",)], "name string").select(normalise_header_name("name"))
+    assert row.first()[0] == "unique_key"
