@@ -23,7 +23,7 @@ URL_RULES = [
 ]
 SOURCE_WEIGHTS = (3, 1, 2)
 END_ID = 1
-TOXIC_FROM = 0.3
+TOXIC_FROM = toxicity.Scorer.TOXIC_FROM
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -88,8 +88,11 @@ class Scorer:
 
     MOST = 400_000
 
-    def __init__(self, shares: dict[str, float], speller: Speller, base: float):
-        self.shares, self.speller, self.base = shares, speller, base
+    #: Scores from here on mean toxic.
+    TOXIC_FROM = 0.3
+
+    def __init__(self, shares: dict[str, float], speller: Speller, base: float, cut: float = TOXIC_FROM):
+        self.shares, self.speller, self.base, self.cut = shares, speller, base, cut
         self.known: dict[str, float] = {}
 
     def _plain(self, word: str) -> float:
@@ -117,7 +120,26 @@ class Scorer:
         clean = 1.0 - max([self.base, *shares[:1]])
         for share in shares[1:]:
             clean *= 1.0 - share if share > 0.5 else 1.0
-        return 1.0 - clean
+        return self._calibrated(1.0 - clean)
+
+    def _calibrated(self, score: float) -> float:
+        """Stretch the scores so that ``cut`` becomes ``TOXIC_FROM``."""
+        if score < self.cut:
+            return score * self.TOXIC_FROM / self.cut
+        return 1.0 - (1.0 - score) * (1.0 - self.TOXIC_FROM) / (1.0 - self.cut)
+
+
+def _best_cut(steps: list, usual: float) -> float:
+    """The score, in hundredths, above which the labelled documents (highest first) give the best F1."""
+    total = sum(s["toxic"] for s in steps)
+    best, cut, found, n = 0.0, usual, 0, 0
+    for step, after in zip(steps, [*steps[1:], None]):
+        found, n = found + step["toxic"], n + step["n"]
+        f1 = 2 * found / (n + total) if total else 0.0
+        if f1 > best:
+            # halfway to the next lower score
+            best, cut = f1, (step["at"] + (after["at"] + 1 if after else step["at"])) / 200
+    return min(max(cut, 0.05), 0.9)
 
 
 def learn(
@@ -127,13 +149,13 @@ def learn(
     text_column: str = "text",
     max_rows: int = 20_000,
     max_features: int = 100_000,
-    prior_docs: float = 20.0,
+    prior_docs: float = 10.0,
 ) -> Scorer:
     """Learn from ``labels`` (id, ``toxic`` 0 or 1); null labels are ignored.
 
     At most ``max_rows`` labelled documents, chosen by a hash of their id, are read.  A word's share
     is that of toxic documents among those that hold it, as if ``prior_docs`` more had the usual
-    share.  The ``max_features`` most telling ones are kept.
+    share, less three standard errors: among very many words, some are toxic by chance.  The ``max_features`` most telling ones are kept.
     """
     some = labels.select(F.col(f"`{id_column}`").alias("id"), "toxic").where("id is not null and toxic is not null")
     some = some.orderBy(F.xxhash64("id"), "id").limit(max_rows)
@@ -161,7 +183,8 @@ def learn(
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     )
     counts = counts.where("n > 1").persist()
-    share = (F.col("toxic") + prior_docs * base) / (F.col("n") + prior_docs)
+    mean = (F.col("toxic") + prior_docs * base) / (F.col("n") + prior_docs)
+    share = mean - 3 * F.sqrt(mean * (1 - mean) / (F.col("n") + prior_docs))
     telling = counts.where(share > min(0.9, 2 * base)).orderBy(share.desc(), "feature").limit(max_features)
     shares = {r["feature"]: r["share"] for r in telling.select("feature", share.alias("share")).collect()}
     padded = F.concat(F.lit("^^"), F.col("feature"), F.lit("$"))
@@ -177,17 +200,21 @@ def learn(
     )
     speller = Speller({r["gram"]: r["n"] for r in letters.collect()})
     counts.unpersist()
-    return Scorer(shares, speller, base)
+    plain = Scorer(shares, speller, base)
+    labelled = texts.join(F.broadcast(some), "id")
+    scored = score_toxicity(labelled, plain).groupBy(F.floor(F.col("toxicity") * 100).alias("at"))
+    steps = scored.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("at")).collect()
+    return Scorer(shares, speller, base, _best_cut(steps, plain.TOXIC_FROM))
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text") -> DataFrame:
     """Add column ``toxicity`` (0 to 1) to the documents; null and empty texts get the usual share."""
-    shared = docs.sparkSession.sparkContext.broadcast((scorer.shares, scorer.speller.grams, scorer.base))
+    shared = docs.sparkSession.sparkContext.broadcast((scorer.shares, scorer.speller.grams, scorer.base, scorer.cut))
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shares, grams, base = shared.value
-        own = Scorer(shares, Speller(grams), base)
+        shares, grams, base, cut = shared.value
+        own = Scorer(shares, Speller(grams), base, cut)
         for texts in batches:
             yield pd.Series([own.text(t) for t in texts], dtype="float64")
 
