@@ -130,15 +130,28 @@ class TokenIds(dict):
         self.tokenizer.no_padding()
         added = json.loads(text)["added_tokens"]
         apart = not any(re.search(r"\s", t["content"]) for t in added)
+        # Whether full stops and commas are apart from letters, and plain words need no preparation.
+        self.stops_apart = all(self.whole(p) == self.whole(p[:-1]) + self.whole(p[-1]) for p in ("abc,", "Zyx."))
+        self.plain = all(self.whole(p) == self.bare(p) for p in ("abc", "Zyx", "HELLO", "unforeseeable"))
         self.by_word = apart and all(self.whole(p) == b"".join(map(self.whole, p.split())) for p in self.PROBES)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def bare(self, word: str) -> bytes:
+        """Ids of a word of ASCII letters straight from the model, which is four times as fast."""
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
+
+    def _split(self, word: str) -> bytes:
+        letters = word.rstrip(".,")
+        if self.stops_apart and len(letters) == len(word) - 1 and letters.isalpha():
+            return self[letters] + self[word[-1]]
+        return self.bare(word) if self.plain and word.isascii() and word.isalpha() else self.whole(word)
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.MOST:
             self.clear()
-        ids = self.whole(word)
+        ids = self._split(word)
         if len(word) < 100:
             self[word] = ids
         return ids
