@@ -3,7 +3,7 @@
 Lines become sets of character shingles.  One hash per shingle, dealt to bins, gives a signature
 of many minimums at once; lines that agree in a band of it are compared exactly.  Each bucket first
 compares its lines with one of them, which joins most of a large group, and then only pairs
-that are not joined yet.
+that are not joined yet.  A sketch, one bit of each minimum, spares most unlike pairs the comparison.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from citylayers.llm.components import connected_components, saved
 
@@ -21,7 +22,17 @@ SHINGLE_CHARS = 5
 BANDS = 12
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
+#: Sketches of lines with a similarity of 0.8 differ in 4.8 of 48 bits on average, in more than
+#: 14 once in some 20,000 pairs.  Only a line that fills FILLED bins by itself has a sketch.
+SKETCH_BITS = 14
+FILLED = 36
+#: Characters hashed at once, few enough to stay in a processor's cache.
+CHUNK_CHARS = 50_000
+#: Distinct lines that a task remembers so as not to write their signatures again.
+REMEMBERED = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_NONE = np.iinfo(np.uint64).max
+SIGNED = "line long, plain string, keys array<long>, sketch long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -34,41 +45,91 @@ def plain_lines(text: str | None) -> list[str]:
     return [" ".join(line.lower().split()) for line in text.split("\n")] if text is not None else []
 
 
-def _shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, line number) of every character shingle; a shorter line is padded to one shingle."""
+def _lowest_hashes(lines: list[str]) -> np.ndarray:
+    """The smallest shingle hash per line and bin; a line under one shingle is padded to one."""
     lines = [line.ljust(SHINGLE_CHARS, "\0") for line in lines]
     chars = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     lengths = np.array([*map(len, lines)])
-    hashes = np.zeros(len(chars) - SHINGLE_CHARS + 1, np.uint64)
-    for k in range(SHINGLE_CHARS):
-        hashes = hashes * _MIX + chars[k : len(chars) - SHINGLE_CHARS + 1 + k] + np.uint64(1)
-    owner = np.repeat(np.arange(len(lines)), lengths)
-    whole = np.arange(len(chars)) < np.repeat(np.cumsum(lengths), lengths) - SHINGLE_CHARS + 1
-    return _mixed(hashes[whole[: len(hashes)]]), owner[whole]
-
-
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One 64-bit key per line and band; lines that are much alike share some of them."""
-    hashes, owner = _shingle_hashes(lines)
-    lowest = np.full(len(lines) * BINS, np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(lowest, owner * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes)
-    lowest = lowest.reshape(len(lines), BINS)
-    empty = lowest == np.iinfo(np.uint64).max
-    # an empty bin borrows from the next filled one, marked by the distance
-    for step in range(1, BINS):
-        if not empty.any():
-            break
-        from_next = np.roll(lowest, -1, axis=1)
-        takes = empty & ~np.roll(empty, -1, axis=1)
-        lowest[takes] = from_next[takes] + np.uint64(step)
-        empty &= ~takes
+    starts = len(chars) - SHINGLE_CHARS + 1
+    # characters have 21 bits: three fit in one number, the other two in the next
+    pairs = chars[:-1] | (chars[1:] << np.uint64(21))
+    hashes = _mixed((pairs[:starts] | (chars[2 : starts + 2] << np.uint64(42))) * _MIX + pairs[3:])
+    places = np.repeat(np.arange(len(lines)) * BINS, lengths)[:starts]
+    places = places + (((hashes >> np.uint64(40)) * np.uint64(BINS)) >> np.uint64(24)).astype(np.int64)
+    whole = np.ones(len(chars), bool)
+    ends = np.cumsum(lengths)
+    for k in range(1, SHINGLE_CHARS):
+        whole[ends - k] = False
+    lowest = np.full(len(lines) * BINS, _NONE, np.uint64)
+    np.minimum.at(lowest, places[whole[:starts]], hashes[whole[:starts]])
+    return lowest.reshape(len(lines), BINS)
+
+
+def signatures(lines: list[str]) -> tuple[np.ndarray, list[int | None]]:
+    """(band keys, sketches): lines that are much alike share keys and most bits of the sketch."""
+    lowest = _lowest_hashes(lines)
+    filled = lowest != _NONE
+    # an empty bin takes the next filled one's minimum, marked by the distance
+    bins = np.arange(2 * BINS)
+    at = np.where(np.hstack([filled, filled]), bins, 2 * BINS)
+    after = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1][:, :BINS]
+    lowest = np.take_along_axis(lowest, after % BINS, axis=1) + (after - bins[:BINS]).astype(np.uint64)
     keys = np.zeros((len(lines), BANDS), np.uint64)
     for k in range(BAND_BINS):
         keys = _mixed(keys * _MIX + lowest[:, k::BAND_BINS])
-    return (keys + np.arange(BANDS, dtype=np.uint64) * _MIX).view(np.int64)
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    bits = ((lowest & np.uint64(1)) << np.arange(BINS, dtype=np.uint64)).sum(axis=1)
+    sketches = [int(b) if n >= FILLED else None for b, n in zip(bits, filled.sum(axis=1))]
+    return (keys + np.arange(BANDS, dtype=np.uint64) * _MIX).view(np.int64), sketches
+
+
+def _signed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row per line that is not blank; plain text and signature only where the task first meets it."""
+    met: set[int] = set()
+    for batch in batches:
+        rows, new, size, chunks = [], [], 0, 0
+        for key, text in zip(batch["id"], batch["text"]):
+            for n, plain in enumerate(plain_lines(text)):
+                if not plain:
+                    continue
+                line = xxh64_intdigest(plain.encode("utf-8", "replace"), 42)
+                line -= (line >> 63) << 64
+                rows.append([key, n, line, None, None, None])
+                if line not in met:
+                    met.add(line)
+                    rows[-1][3] = plain
+                    new.append(rows[-1])
+                    size += len(plain)
+                if size >= CHUNK_CHARS:
+                    _sign(new)
+                    new, size, chunks = [], 0, chunks + 1
+                if chunks == 20 or len(rows) == 50_000:
+                    _sign(new)
+                    yield _frame(rows)
+                    rows, new, size, chunks = [], [], 0, 0
+        _sign(new)
+        if rows:
+            yield _frame(rows)
+        if len(met) > REMEMBERED:
+            met.clear()
+
+
+def _sign(rows: list[list]) -> None:
+    if rows:
+        for row, keys, sketch in zip(rows, *signatures([row[3] for row in rows])):
+            row[4:] = keys, sketch
+
+
+def _frame(rows: list[list]) -> pd.DataFrame:
+    found = pd.DataFrame(rows, columns=["id", "line_no", "line", "plain", "keys", "sketch"])
+    return found.assign(sketch=pd.array([row[5] for row in rows], dtype="Int64"))
+
+
+def _sketches_agree(a: str, b: str) -> Column:
+    """Whether two lines may be similar by their sketches; true where either has none."""
+    return F.coalesce(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= SKETCH_BITS, F.lit(True))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose lines' shingle sets have at least this Jaccard similarity."""
 
     @F.pandas_udf("boolean")
@@ -83,11 +144,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
         return pd.Series([share(x, y) for x, y in zip(left, right)], dtype="bool")
 
+    pairs = saved(pairs, "line-pairs")
+    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    texts = lines.where("plain is not null").select("line", "plain").join(wanted, "line", "left_semi")
+    texts = saved(texts.dropDuplicates(["line"]), "line-texts")
     left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
     right = texts.select(F.col("line").alias("b"), F.col("plain").alias("y"))
-    met = pairs.join(left, "a").join(right, "b")
-    # sets this different in size can't be that similar; repeated shingles only shrink a set
-    return met.where(alike("x", "y")).select("a", "b")
+    return saved(pairs.join(left, "a").join(right, "b").where(alike("x", "y")).select("a", "b"), "line-links")
 
 
 def near_duplicate_lines(
@@ -101,48 +164,37 @@ def near_duplicate_lines(
     """
     key = F.col(f"`{id_column}`").alias("id")
     kind = docs.schema[id_column].dataType.simpleString()
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = [
-                    (key, n, line)
-                    for key, text in zip(batch["id"][start : start + 500], batch["text"][start : start + 500])
-                    for n, line in enumerate(plain_lines(text))
-                    if line
-                ]
-                if rows:
-                    lines = pd.DataFrame(rows, columns=["id", "line_no", "plain"])
-                    yield lines.assign(keys=list(band_keys(lines["plain"].tolist())))
-
     read = docs.select(key, F.col(f"`{text_column}`").alias("text"))
-    lines = read.mapInPandas(split, f"id {kind}, line_no int, plain string, keys array<long>")
-    lines = saved(lines.withColumn("line", F.xxhash64("plain")), "lines")
-    places = lines.groupBy("line").agg(F.first("keys").alias("keys"))
-    buckets = places.select("line", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
-    buckets = saved(buckets.join(shared.select("key", "first"), "key"), "line-buckets")
-    wanted = buckets.select("line").distinct()
-    texts = saved(lines.select("line", "plain").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
-
-    stars = buckets.where("line > first").select(F.col("first").alias("a"), F.col("line").alias("b")).distinct()
-    links = saved(_similar(stars, texts, threshold), "line-links")
+    lines = saved(read.mapInPandas(_signed_lines, f"id {kind}, line_no int, {SIGNED}"), "lines")
+
+    # Most keys belong to one line alone; what is left is small beside the texts.
+    buckets = lines.where("keys is not null").select("line", "sketch", F.explode("keys").alias("key"))
+    shared = buckets.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+    shared = saved(shared.where("first < last").select("key", "first"), "line-keys")
+    buckets = saved(buckets.join(shared, "key").distinct(), "line-buckets")
+
+    centres = buckets.where("line = first").select(F.col("line").alias("first"), F.col("sketch").alias("centre")).distinct()
+    stars = buckets.where("line > first").select("first", "line", "sketch").distinct().join(centres, "first")
+    stars = stars.where(_sketches_agree("sketch", "centre")).select(F.col("first").alias("a"), F.col("line").alias("b"))
+    links = _similar(stars, lines, threshold)
     joined = connected_components(links).withColumnRenamed("id", "line")
-    placed = buckets.join(joined, "line", "left").select("key", "line", F.coalesce("component", "line").alias("part"))
-    placed = saved(placed, "line-buckets")
-    other = placed.select("key", F.col("line").alias("b"), F.col("part").alias("part_b"))
-    rest = placed.join(other, "key").where("line < b and part <> part_b").select(F.col("line").alias("a"), "b").distinct()
+    placed = buckets.join(joined, "line", "left").select("key", "line", "sketch", F.coalesce("component", "line").alias("part"))
+    # only buckets that still hold several parts, and are more than a star already compared
+    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    placed = saved(placed.join(mixed.select("key"), "key", "left_semi"), "line-buckets")
+    other = placed.select("key", F.col("line").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"))
+    apart = (placed["key"] == other["key"]) & (F.col("line") < F.col("b")) & (F.col("part") != F.col("part_b"))
+    rest = placed.join(other, apart & _sketches_agree("sketch", "sketch_b")).select(F.col("line").alias("a"), "b").distinct()
     rest = rest.join(stars, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(_similar(rest, texts, threshold))).withColumnRenamed("id", "line")
+    groups = connected_components(links.unionByName(_similar(rest, lines, threshold))).withColumnRenamed("id", "line")
 
     labelled = lines.select("id", "line_no", "line").join(groups, "line", "left").withColumn(
         "group", F.coalesce("component", "line")
     )
     firsts = labelled.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("kept_line"))
-    return labelled.join(firsts, "group").select(
-        F.col("id").alias(id_column),
-        "line_no",
-        "line",
-        "group",
-        (F.struct("id", "line_no") == F.col("kept_line")).alias("kept"),
+    firsts = firsts.select(F.col("group").alias("_group"), F.col("kept_line.id").alias("_id"), F.col("kept_line.line_no").alias("_no"))
+    # the place of the kept line is part of the key, so that a large group is not one task's work
+    same = (F.col("group") == F.col("_group")) & F.col("id").eqNullSafe(F.col("_id")) & (F.col("line_no") == F.col("_no"))
+    return labelled.join(firsts, same, "left").select(
+        F.col("id").alias(id_column), "line_no", "line", "group", F.col("_group").isNotNull().alias("kept")
     )

@@ -205,3 +205,25 @@ def test_word_probabilities_add_up_and_beat_counts(spark):
     held = [r for r in rows if not r.training and r.doc_id < 1500]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert len(rows) == len(texts) and all(r.score < 0 for r in rows)
+
+
+def test_line_groups_equal_brute_force(spark):
+    pick = random.Random(5)
+    lines = [sentence(k, pick.choice([1, 2, 6, 30])) for k in range(60)]
+    for line in lines[:40]:
+        at = pick.randrange(len(line))
+        lines.append(line[:at] + pick.choice(["", "x", " more "]) + line[at:])
+    lines += ["a", "ab", "a" * 300, "a" * 290, "é" * 9, *lines[:5]]
+    rows = line_dedup.near_duplicate_lines(documents(spark, ["\n".join(lines[k::7]) for k in range(7)])).collect()
+
+    def shingles(line):
+        return {line[k : k + 5] for k in range(max(1, len(line) - 4))}
+
+    plain = {(k % 7, k // 7): line_dedup.plain_lines(line)[0] for k, line in enumerate(lines)}
+    sets = {place: shingles(line) for place, line in plain.items()}
+    pairs = [(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+             and (plain[a] == plain[b] or min(len(plain[a]), len(plain[b])) >= 5)]
+    expected = groups_of(pairs, sets)
+    assert {(r.doc_id, r.line_no) for r in rows if r.kept} == set(expected.values())
+    found = {(r.doc_id, r.line_no): r.group for r in rows}
+    assert len({(found[p], expected[p]) for p in sets}) == len(set(expected.values()))
