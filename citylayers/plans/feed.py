@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citylayers.operators import updates as ops
+from citylayers.plans.incremental import upsert_latest_updates
 from citylayers.plans.inputs import request_updates, silver_requests
 from citylayers.plans.sql import with_silver
+from citylayers.schemas import SILVER_SCHEMA
 from citylayers.session import new_work_dir
-from citylayers.sources.tables import table_overwrite, table_scan
+from citylayers.sources.tables import table_overwrite, table_overwrite_partitioned, table_scan
 
 AS_OF = "2023-01-01 00:00:00"
 
@@ -36,9 +38,11 @@ def first_update_delay_by_agency(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def request_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver with each request's latest update merged in."""
-    latest = ops.latest_per_key(ops.dedup_feed(request_updates(spark, tables_dir)))
-    return ops.apply_latest_updates(silver_requests(spark, tables_dir), latest)
+    """Write silver, merge each request's latest update into it, and return the table."""
+    path = new_work_dir(spark, "upsert") + "/silver"
+    table_overwrite_partitioned(silver_requests(spark, tables_dir), path)
+    upsert_latest_updates(spark, path, request_updates(spark, tables_dir))
+    return table_scan(spark, path, schema=SILVER_SCHEMA)
 
 
 UPDATE_FEED_DEDUP_SQL = "SELECT DISTINCT * FROM request_updates"

@@ -35,8 +35,10 @@ from citylayers.session import cut_lineage, new_work_dir
 from citylayers.sources.csv_exports import loadable_rows, parse_export_lines, quarantined_records, screen_records
 from citylayers.sources.csv_files import export_file_lines
 from citylayers.sources.tables import (
+    EMPTY,
     MISSING,
     input_status,
+    is_finished,
     table_overwrite,
     table_overwrite_partitioned,
     table_scan,
@@ -104,8 +106,12 @@ def bronze_stage(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False
 
 
 def silver_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
-    """Clean bronze into the silver table, replacing it whole."""
-    if input_status(spark, cfg.bronze, cfg.table_format, REQUEST_SCHEMA) == MISSING:
+    """Clean bronze into the silver table, replacing it whole.
+
+    A bronze table left without rows by a write that stopped midway counts as missing.
+    """
+    status = input_status(spark, cfg.bronze, cfg.table_format, REQUEST_SCHEMA)
+    if status == MISSING or (status == EMPTY and not is_finished(spark, cfg.bronze, cfg.table_format)):
         return StageResult("silver", SKIPPED, None)
     bronze = table_scan(spark, cfg.bronze, cfg.table_format, REQUEST_SCHEMA)
     rows, obs = _counted(clean_requests(bronze))
@@ -122,8 +128,13 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def gold_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
-    """Rewrite both monthly count tables from silver in one stage run."""
-    if input_status(spark, cfg.silver, cfg.table_format, SILVER_SCHEMA) == MISSING:
+    """Rewrite both monthly count tables from silver in one stage run.
+
+    A silver table whose last write stopped midway counts as missing, so the counts stay as they
+    are until silver has been written again.
+    """
+    status = input_status(spark, cfg.silver, cfg.table_format, SILVER_SCHEMA)
+    if status == MISSING or not is_finished(spark, cfg.silver, cfg.table_format):
         return StageResult("gold", SKIPPED, None)
     silver = table_scan(spark, cfg.silver, cfg.table_format, SILVER_SCHEMA)
     tables = gold_tables(silver)

@@ -1,9 +1,8 @@
 """The leading-category reports: each year's three leading values, month by month.
 
-Reports read the monthly gold counts.  Over a stored gold table, :func:`report_from_table`
-returns no rows, without failing, when the table is missing or empty; each report checks
-its own table.  The ``(spark, tables_dir)`` jobs derive silver and gold from the landed
-requests in one plan and report on them.
+Reports read a stored gold table of monthly counts.  :func:`report_from_table` returns no rows,
+without failing, when the table is missing or empty; each report checks its own table.  The
+``(spark, tables_dir)`` jobs first write that table from the landed requests.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from citylayers.operators.ranking import pivot_month_by_category, rank_totals, t
 from citylayers.plans.inputs import silver_requests
 from citylayers.plans.sql import monthly_counts_sql, top_by_month_sql, with_silver
 from citylayers.schemas import monthly_counts_schema, monthly_series_schema
-from citylayers.session import cut_lineage
-from citylayers.sources.tables import READY, read_if_ready
+from citylayers.session import new_work_dir
+from citylayers.sources.tables import READY, read_if_ready, table_overwrite, table_scan
 
 TOP_K = 3
 
@@ -29,26 +28,34 @@ def report_from_table(spark: SparkSession, gold_path: str, dimension: str, k: in
     return top_k_by_month(monthly, dimension, k)
 
 
+def _stored_gold(spark: SparkSession, tables_dir: str, dimension: str) -> str:
+    """Write the monthly counts as a gold table and return its path.
+
+    The reports read the counts several times (totals, leaders, the join back), and they are
+    small, while the deduplication behind them is the expensive step.
+    """
+    path = f"{new_work_dir(spark, 'gold')}/{dimension}"
+    table_overwrite(monthly_counts(silver_requests(spark, tables_dir), dimension), path)
+    return path
+
+
 def _gold(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
-    """Monthly counts, materialised once in the checkpoint folder: the reports read them
-    several times (totals, leaders, the join back), and they are small, while the
-    deduplication behind them is the expensive step."""
-    return cut_lineage(monthly_counts(silver_requests(spark, tables_dir), dimension))
+    return table_scan(spark, _stored_gold(spark, tables_dir, dimension), schema=monthly_counts_schema(dimension))
 
 
 def top_types_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship report: monthly counts of each year's three leading complaint types."""
-    return top_k_by_month(_gold(spark, tables_dir, "complaint_type"), "complaint_type", TOP_K)
+    return report_from_table(spark, _stored_gold(spark, tables_dir, "complaint_type"), "complaint_type")
 
 
 def top_boroughs_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts of each year's three leading boroughs (a null borough may take a place)."""
-    return top_k_by_month(_gold(spark, tables_dir, "borough"), "borough", TOP_K)
+    return report_from_table(spark, _stored_gold(spark, tables_dir, "borough"), "borough")
 
 
 def top_agencies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts of each year's three leading agencies; codes compared exactly."""
-    return top_k_by_month(_gold(spark, tables_dir, "agency"), "agency", TOP_K)
+    return report_from_table(spark, _stored_gold(spark, tables_dir, "agency"), "agency")
 
 
 def type_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

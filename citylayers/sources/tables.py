@@ -58,6 +58,20 @@ def input_status(spark: SparkSession, path: str, fmt: str = "parquet", schema: T
     return EMPTY if df.isEmpty() else READY
 
 
+def is_finished(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether the last overwrite of the table ran to its end.
+
+    Spark removes the marker file ``_SUCCESS`` with the old rows and writes it after the last new
+    one.  Single files and transactional formats only ever show finished writes.
+    """
+    if fmt not in ("parquet", "orc", "csv", "json"):
+        return True
+    context = spark.sparkContext
+    table = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = table.getFileSystem(context._jsc.hadoopConfiguration())
+    return files.isFile(table) or files.exists(context._jvm.org.apache.hadoop.fs.Path(table, "_SUCCESS"))
+
+
 def read_if_ready(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> tuple[str, DataFrame]:
     """(status, rows): the table when ready, else an empty frame with ``schema``.
 

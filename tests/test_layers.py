@@ -8,8 +8,11 @@ import pytest
 
 from citylayers.config import LayerConfig
 from citylayers.plans import exports, layers, storage
-from citylayers.plans.inputs import table_path
-from citylayers.schemas import SILVER_COLUMNS
+from citylayers.plans.feed import REQUEST_CURRENT_STATE_UPSERT_SQL
+from citylayers.plans.incremental import upsert_latest_updates
+from citylayers.plans.inputs import request_updates, silver_requests, table_path
+from citylayers.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from citylayers.sources.tables import table_overwrite_partitioned, table_scan
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -62,6 +65,27 @@ def test_missing_input_skips_stage_and_keeps_old_output(spark, small_dir, scratc
     assert spark.read.parquet(cfg.bronze).count() == before
 
 
+def test_gold_keeps_its_counts_when_a_silver_write_stops_midway(spark, small_dir, scratch_dir):
+    cfg = replace(LayerConfig.under(scratch_dir), bronze=table_path(small_dir, "service_requests"))
+    layers.silver_stage(spark, cfg)
+    layers.gold_stage(spark, cfg)
+    before = spark.read.parquet(cfg.top_complaints).count()
+    # what a write leaves that dies when some months have their files
+    half = silver_requests(spark, small_dir).where("month <= 6").write.mode("overwrite").partitionBy("year", "month")
+    half.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(cfg.silver)
+    assert layers.gold_stage(spark, cfg).status == "skipped"
+    assert spark.read.parquet(cfg.top_complaints).count() == before > 0
+
+
+def test_merging_the_same_updates_again_changes_nothing(spark, odd_dir, scratch_dir):
+    silver = f"{scratch_dir}/silver"
+    table_overwrite_partitioned(silver_requests(spark, odd_dir), silver)
+    for _ in range(2):
+        upsert_latest_updates(spark, silver, request_updates(spark, odd_dir))
+        merged = table_scan(spark, silver, schema=SILVER_SCHEMA)
+        assert assert_same_rows(merged, REQUEST_CURRENT_STATE_UPSERT_SQL, odd_dir) > 0
+
+
 def test_quarantine_and_loadable_records_cover_all_records(spark, odd_dir, scratch_dir):
     cfg = replace(LayerConfig.under(scratch_dir), raw_exports=table_path(odd_dir, "request_csv_lines"))
     everything = layers.bronze_stage(spark, cfg).rows_written

@@ -7,6 +7,7 @@ import pytest
 from citylayers.functions.text import normalise_header_name
 from citylayers.operators.ranking import pivot_month_by_category
 from citylayers.plans import reports
+from citylayers.schemas import monthly_counts_schema
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -41,3 +42,11 @@ def test_matrix_keeps_names_that_look_alike_apart(spark):
 def test_header_names_ignore_surrounding_white_space(spark):
     row = spark.createDataFrame([("\t Unique   Key\r",)], "name string").select(normalise_header_name("name"))
     assert row.first()[0] == "unique_key"
+
+
+def test_report_over_stored_gold_is_empty_without_rows(spark, small_dir, scratch_dir):
+    series = reports.report_from_table(spark, f"{scratch_dir}/nothing-here", "borough")
+    assert series.columns == ["year_month", "borough", "count"] and series.isEmpty()
+    no_rows = spark.createDataFrame([], monthly_counts_schema("borough"))
+    no_rows.write.parquet(f"{scratch_dir}/no-rows")
+    assert reports.report_from_table(spark, f"{scratch_dir}/no-rows", "borough").isEmpty()
