@@ -9,6 +9,7 @@ that are not joined yet.  A sketch, one bit of each minimum, spares most unlike
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ FILLED = 36
 CHUNK_CHARS = 50_000
 #: Distinct lines that a task remembers so as not to write their signatures again.
 REMEMBERED = 1_000_000
+#: Rows of two numbers sent to every executor at most, some 100 MB there; longer tables are shuffled.
+SENT_ROWS = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.iinfo(np.uint64).max
 SIGNED = "line long, plain string, keys array<long>, sketch long"
@@ -124,6 +127,10 @@ def _frame(rows: list[list]) -> pd.DataFrame:
     return found.assign(sketch=pd.array([row[5] for row in rows], dtype="Int64"))
 
 
+def _sent_if_short(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= SENT_ROWS else df
+
+
 def _sketches_agree(a: str, b: str) -> Column:
     """Whether two lines may be similar by their sketches; true where either has none."""
     return F.coalesce(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= SKETCH_BITS, F.lit(True))
@@ -134,6 +141,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        @lru_cache(1000)
         def shingles(line: str) -> set[str]:
             return {line[k : k + SHINGLE_CHARS] for k in range(max(1, len(line) - SHINGLE_CHARS + 1))}
 
@@ -146,7 +154,9 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 
     pairs = saved(pairs, "line-pairs")
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    texts = lines.where("plain is not null").select("line", "plain").join(wanted, "line", "left_semi")
+    texts = lines.where("plain is not null").select("line", "plain").join(
+        _sent_if_short(wanted, 2 * pairs.count()), "line", "left_semi"
+    )
     texts = saved(texts.dropDuplicates(["line"]), "line-texts")
     left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
     right = texts.select(F.col("line").alias("b"), F.col("plain").alias("y"))
@@ -171,7 +181,7 @@ def near_duplicate_lines(
     buckets = lines.where("keys is not null").select("line", "sketch", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     shared = saved(shared.where("first < last").select("key", "first"), "line-keys")
-    buckets = saved(buckets.join(shared, "key").distinct(), "line-buckets")
+    buckets = saved(buckets.join(_sent_if_short(shared, shared.count()), "key").distinct(), "line-buckets")
 
     centres = buckets.where("line = first").select(F.col("line").alias("first"), F.col("sketch").alias("centre")).distinct()
     stars = buckets.where("line > first").select("first", "line", "sketch").distinct().join(centres, "first")
