@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylayers.operators.cleaning import clean_requests
-from citylayers.schemas import AGENCY_SCHEMA, CSV_LINES_SCHEMA, REQUEST_SCHEMA, UPDATE_SCHEMA
+from citylayers.schemas import AGENCY_SCHEMA, BUILDING_REQUEST_SCHEMA, CSV_LINES_SCHEMA, REQUEST_SCHEMA, UPDATE_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,3 +41,8 @@ def request_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The agency lookup."""
     return _load(spark, tables_dir, "agencies", AGENCY_SCHEMA)
+
+
+def building_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests from large buildings, taken by a desk of their own."""
+    return _load(spark, tables_dir, "building_requests", BUILDING_REQUEST_SCHEMA)

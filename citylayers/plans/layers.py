@@ -31,7 +31,7 @@ from citylayers.schemas import (
     SILVER_SCHEMA,
     monthly_counts_schema,
 )
-from citylayers.session import cut_lineage, new_work_dir
+from citylayers.session import new_work_dir
 from citylayers.sources.csv_exports import loadable_rows, parse_export_lines, quarantined_records, screen_records
 from citylayers.sources.csv_files import export_file_lines
 from citylayers.sources.tables import (
@@ -94,8 +94,10 @@ def bronze_stage(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False
         return StageResult("bronze", SKIPPED, None)
     outputs = [cfg.bronze]
     if quarantine:
-        # Parsed once and materialised; both outputs are split from that copy.
-        screened = cut_lineage(screen_records(lines).drop("fields"))
+        # Parsed once and written; both outputs are split from that copy.
+        parsed = new_work_dir(spark, "screened-records")
+        table_overwrite(screen_records(lines).drop("fields"), parsed)
+        screened = table_scan(spark, parsed)
         table_overwrite(quarantined_records(screened), cfg.quarantine, cfg.table_format)
         rows, obs = _counted(loadable_rows(screened))
         outputs.append(cfg.quarantine)
@@ -211,7 +213,8 @@ def silver_clean_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_scan(spark, cfg.silver, cfg.table_format, SILVER_SCHEMA)
 
 
-def _gold_run(spark: SparkSession, tables_dir: str, purpose: str) -> LayerConfig:
+def stored_layers(spark: SparkSession, tables_dir: str, purpose: str) -> LayerConfig:
+    """Write silver and both gold tables from the landed requests; return where they are."""
     cfg = _config_over(spark, tables_dir, purpose)
     silver_stage(spark, cfg)
     gold_stage(spark, cfg)
@@ -220,13 +223,13 @@ def _gold_run(spark: SparkSession, tables_dir: str, purpose: str) -> LayerConfig
 
 def gold_type_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top_complaints table: silver rows per complaint type and month, largest first."""
-    cfg = _gold_run(spark, tables_dir, "gold-types")
+    cfg = stored_layers(spark, tables_dir, "gold-types")
     return sort_by_count(table_scan(spark, cfg.top_complaints, cfg.table_format, monthly_counts_schema("complaint_type")))
 
 
 def gold_borough_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The by_borough table: silver rows per borough and month."""
-    cfg = _gold_run(spark, tables_dir, "gold-boroughs")
+    cfg = stored_layers(spark, tables_dir, "gold-boroughs")
     return table_scan(spark, cfg.by_borough, cfg.table_format, monthly_counts_schema("borough"))
 
 
@@ -243,7 +246,7 @@ def gold_rows(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
 
 def gold_layer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the gold stage over silver and return both written tables' rows."""
-    return gold_rows(spark, _gold_run(spark, tables_dir, "gold"))
+    return gold_rows(spark, stored_layers(spark, tables_dir, "gold"))
 
 
 def full_layer_run(spark: SparkSession, tables_dir: str) -> DataFrame:

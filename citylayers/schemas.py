@@ -93,6 +93,16 @@ AGENCY_SCHEMA = T.StructType(
     ]
 )
 
+BUILDING_REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("created_date", T.TimestampNTZType(), True),
+        T.StructField("complaint_type", T.StringType(), True),
+        T.StructField("incident_address", T.StringType(), True),
+        T.StructField("borough", T.StringType(), True),
+    ]
+)
+
 CSV_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["service_requests", "request_csv_lines", "request_updates", "agencies"]
+TABLES = ["service_requests", "request_csv_lines", "request_updates", "agencies", "building_requests"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> pd.DataFrame:
