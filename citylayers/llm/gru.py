@@ -120,34 +120,40 @@ class Trainer:
             after, z, r, n, part = _step(w, now, h)
             steps.append((h, z, r, n, part))
             h = after * (now != self.end)[:, None]
-        g = {name: np.zeros_like(v) for name, v in w.items()}
         states, flat = np.concatenate([s[0] for s in steps]), words.ravel()
-        rows = np.arange(len(flat))
         error = np.exp(_log_softmax(states @ w["class"] + w["class_bias"]))
-        error[rows, flat // CLASS_WORDS] -= 1
-        g["class"], g["class_bias"] = states.T @ error, error.sum(0)
+        error[np.arange(len(flat)), flat // CLASS_WORDS] -= 1
         back = error @ w["class"].T
         for c, mine in _by_class(flat):
             inside = np.exp(_log_softmax(states[mine] @ w["word"][c] + w["word_bias"][c]))
             inside[np.arange(len(mine)), flat[mine] % CLASS_WORDS] -= 1
-            g["word"][c], g["word_bias"][c] = states[mine].T @ inside, inside.sum(0)
             back[mine] += inside @ w["word"][c].T
+            self._descend("word", states[mine].T @ inside, c)
+            self._descend("word_bias", inside.sum(0), c)
+        self._descend("class", states.T @ error)
+        self._descend("class_bias", error.sum(0))
         back = back.reshape(len(words), STREAMS, HIDDEN)
-        dh = np.zeros_like(h)
+        given = np.empty((len(words), STREAMS, 3 * HIDDEN), np.float32)
+        recurrent, dh = np.empty_like(given), np.zeros_like(h)
         for t in range(len(words) - 1, -1, -1):
             before, z, r, n, part = steps[t]
             dh = dh * (words[t] != self.end)[:, None]
             dn = dh * (1 - z) * (1 - n * n)
             dz = dh * (before - n) * z * (1 - z)
             dr = dn * part * r * (1 - r)
-            given = np.concatenate([dz, dr, dn], 1)
-            recurrent = np.concatenate([dz, dr, dn * r], 1)
-            np.add.at(g["input"], words[t], given)
-            g["bias"] += given.sum(0)
-            g["recur"] += before.T @ recurrent
-            dh = dh * z + recurrent @ w["recur"].T + back[t]
-        for name, grad in g.items():
-            grad = np.clip(grad / STREAMS, -1, 1)
-            self.squares[name] += grad * grad
-            w[name] -= self.rate * grad / np.sqrt(self.squares[name])
+            given[t] = np.concatenate([dz, dr, dn], 1)
+            recurrent[t] = np.concatenate([dz, dr, dn * r], 1)
+            dh = dh * z + recurrent[t] @ w["recur"].T + back[t]
+        given = given.reshape(len(flat), -1)
+        order = np.argsort(flat, kind="stable")
+        met, begins = np.unique(flat[order], return_index=True)
+        self._descend("input", np.add.reduceat(given[order], begins), met)
+        self._descend("bias", given.sum(0))
+        self._descend("recur", states.T @ recurrent.reshape(len(flat), -1))
         return h
+
+    def _descend(self, name: str, grad: np.ndarray, at=slice(None)) -> None:
+        """One Adagrad step of the weights at ``at``; all others have no gradient and stay."""
+        grad = np.clip(grad / STREAMS, -1, 1)
+        self.squares[name][at] += grad * grad
+        self.w[name][at] -= self.rate * grad / np.sqrt(self.squares[name][at])

@@ -1,6 +1,6 @@
 """Log-likelihood of whole documents under a recurrent language model learned from the corpus.
 
-Word counts come from all training documents.  The most frequent words are the network's
+Word counts and network learn from all training documents.  The most frequent words are the network's
 vocabulary; all others share one of its ids and are told apart by their counts, so that the
 probabilities of all words, one unseen word included, still add up to one.
 """
@@ -25,6 +25,8 @@ from citylayers.llm.terms import frequent_terms, sum_over_rare
 END = b"\n"
 #: Word id of all words outside the network's vocabulary.
 OTHER = 0
+#: Words that one training task reads in a round, once there are more than a few tasks.
+TASK_WORDS = 50_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -64,11 +66,12 @@ def train_network(
 ) -> dict[str, np.ndarray]:
     """Weights learned from column ``text`` by ``trainers`` tasks at once, averaged after each round.
 
-    Every round reads its own part of the texts; a task streams its share and returns 2 MB.
+    Every row is read in one of the rounds, chosen by its ``id`` and text, so that copies of a text
+    are spread over the rounds; a task streams its share and writes 2 MB.
     """
     weights = gru.initial_weights(frequencies)
     context = texts.sparkSession.sparkContext
-    part = F.pmod(F.xxhash64("text"), F.lit(rounds))
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(rounds))
     for k in range(rounds):
         shared = context.broadcast((weights, ids))
 
@@ -81,11 +84,15 @@ def train_network(
                 seen += len(words)
             yield pd.DataFrame({"weights": [_as_bytes(trainer.w)], "seen": [seen]})
 
-        found = texts.where(part == k).repartition(trainers).mapInPandas(trained, "weights binary, seen long").collect()
-        seen = sum(r["seen"] for r in found)
+        mine = texts.where(part == k).select("text").repartition(trainers)
+        models = saved(mine.mapInPandas(trained, "weights binary, seen long"), "network")
+        seen, total = 0, {name: np.zeros(w.shape) for name, w in weights.items()}
+        for row in models.where("seen > 0").toLocalIterator():
+            seen += row["seen"]
+            for name, w in _from_bytes(row["weights"]).items():
+                total[name] += w * float(row["seen"])
         if seen:
-            models = [(_from_bytes(r["weights"]), r["seen"] / seen) for r in found]
-            weights = {name: sum(m[name] * share for m, share in models).astype(np.float32) for name in weights}
+            weights = {name: (w / seen).astype(np.float32) for name, w in total.items()}
     return weights
 
 
@@ -94,17 +101,16 @@ def score_documents(
     training: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
-    network_share: float = 0.05,
 ) -> DataFrame:
     """(id, training, n_tokens, n_known, train_tokens, base_score, score) per document.
 
     ``training`` marks the documents to learn from.  Scores are log10 probabilities of the whole
-    text with its end: ``base_score`` from smoothed word counts alone, ``score`` from the network,
-    whose gradient steps read the ``network_share`` of the training documents.  Null and blank
-    texts hold only the end mark.  Without training documents every word is unseen.
+    text with its end: ``base_score`` from smoothed word counts alone, ``score`` from the network;
+    both learn from all training documents.  Null and blank texts hold only the end mark.  Without
+    training documents every word is unseen.
     """
     text = F.col(f"`{text_column}`").alias("text")
-    learned = docs.where(training).select(text)
+    learned = docs.where(training).select(F.col(f"`{id_column}`").alias("id"), text)
     terms = saved(word_counts(learned), "word-counts")
     total = terms.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     n, size = total["n"], total["words"]
@@ -116,8 +122,8 @@ def score_documents(
     other = (n - sum(head[w] for w in inside)) + 0.5 * (size - len(inside) + (not ends)) + 0.5
     frequencies = np.full(gru.VOCABULARY, 0.5)
     frequencies[: len(inside) + 1] = [other, *(head[w] + 0.5 for w in inside)]
-    some = learned.where(F.pmod(F.xxhash64("text", F.lit("network")), F.lit(10_000)) < network_share * 10_000)
-    weights = train_network(some, ids, frequencies)
+    rounds = 3
+    weights = train_network(learned, ids, frequencies, max(6, n // (rounds * TASK_WORDS)), rounds)
     shared = docs.sparkSession.sparkContext.broadcast((weights, ids, head))
     unit = np.log10(n + 0.5 * (size + 1))
 

@@ -201,12 +201,19 @@ def test_word_probabilities_add_up_and_beat_counts(spark):
     languages = [["ba", "be", "bi"], ["do", "du", "da"]]
     texts = [" ".join(random.Random(k).choices(languages[k % 2], k=30)) for k in range(1500)] + ODD_TEXTS
     docs = documents(spark, texts)
-    rows = language_model.score_documents(docs, docs.doc_id % 5 != 1, network_share=1.0).collect()
+    rows = language_model.score_documents(docs, docs.doc_id % 5 != 1).collect()
     held = [r for r in rows if not r.training and r.doc_id < 1500]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert len(rows) == len(texts) and all(r.score < 0 for r in rows)
 
 
+def test_network_learns_from_every_row_of_a_common_text(spark):
+    """The same text in every row is spread over all tasks and rounds, so the network learns its order."""
+    docs = documents(spark, [" ".join(["ba", "do", "ki", "lu"] * 8)] * 1500)
+    rows = language_model.score_documents(docs, docs.doc_id % 5 != 1).collect()
+    assert all(r.score > 0.5 * r.base_score for r in rows)
+
+
 def test_line_groups_equal_brute_force(spark):
     pick = random.Random(5)
     lines = [sentence(k, pick.choice([1, 2, 6, 30])) for k in range(60)]
