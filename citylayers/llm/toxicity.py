@@ -2,7 +2,8 @@
 
 Look-alike characters, repeated letters and spaced-out letters are undone by a noisy-channel
 decoder: each disguised word becomes a lattice of letters it may stand for, and the Viterbi path
-under a character language model is the restored word.  Words and word beginnings that labelled
+under a character language model is the restored word.  In a run of short tokens the path also
+chooses where words end, with the help of known words.  Words and word beginnings that labelled
 toxic documents hold far more often than others then give the score.
 """
 
@@ -23,8 +24,12 @@ LOOK_ALIKES = {
 }
 PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”…-–—_/|*+"
 SEPARATORS = ".-_*'/|+~"
-SPACED_OUT = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|€£])(?:[ .\-_*][^\W_]|[ .\-_*][@$!|€£]){2,}(?!\S)")
-LONG_RUN = re.compile(r"(.)\1\1")
+#: Look-alikes that stand for a letter even when alone between spaces.
+ALONE = set("!|+(*") & set(LOOK_ALIKES)
+#: Three or more tokens in a row of at most two characters, between spaces or separators.
+SPACED_OUT = re.compile(r"(?<!\S)[^\w\s]*\S{1,2}(?:\s+\S{1,2}|[.\-_*][^\W_]){2,}[^\w\s]*(?!\S)")
+BETWEEN = re.compile(r"\s+|(?<=[^\W_])[.\-_](?=[^\W_])")
+LONG_RUN = re.compile(r"(.)\1\1+")
 #: Beginnings of these lengths stand for a word's stem.
 STEMS = (4, 5)
 ORDER = 3
@@ -41,9 +46,14 @@ class Speller:
     #: Log probability of reading a run of one letter as shorter than it is written, by its length.
     SHORTEN = {2: -3.0}
     SHORTEN_MORE = -0.5
-
-    def __init__(self, grams: dict[str, int]):
-        self.grams, self.contexts = grams, {}
+    #: Log probability that a word in a run of short tokens is not among the known ones.
+    UNKNOWN = math.log(0.01)
+    #: Letters of the longest word looked for in such a run.
+    LONGEST = 24
+
+    def __init__(self, grams: dict[str, int], words: dict[str, int] | None = None):
+        self.grams, self.contexts, self.words = grams, {}, words or {}
+        self.total = sum(self.words.values()) + 1.0
         for gram, n in grams.items():
             self.contexts[gram[:-1]] = self.contexts.get(gram[:-1], 0) + n
 
@@ -52,6 +62,36 @@ class Speller:
 
     def restore(self, word: str) -> str:
         """The likeliest word of plain letters behind ``word``; separators inside it are dropped."""
+        return self._read(word)[1]
+
+    def split(self, letters: str) -> list[str]:
+        """The likeliest words behind ``letters``, which may end after any letter."""
+        # best[k]: log probability of the first k letters, where their last word begins, and that word
+        best, read = [(0.0, 0, "")], {}
+        for end in range(1, len(letters) + 1):
+            found = []
+            for begin in range(max(0, end - self.LONGEST), end):
+                part = letters[begin:end]
+                if part not in read:
+                    score, word = self._read(part)
+                    score += self.UNKNOWN
+                    for form in {word, part}:
+                        if form in self.words:
+                            score = max(score, math.log(self.words[form] / self.total))
+                            word = form
+                    read[part] = score, word
+                score, word = read[part]
+                found.append((best[begin][0] + score, begin, word))
+            best.append(max(found))
+        words, end = [], len(letters)
+        while end:
+            _, begin, word = best[end]
+            words.append(word)
+            end = begin
+        return words[::-1]
+
+    def _read(self, word: str) -> tuple[float, str]:
+        """Log probability and text of the likeliest reading of one word."""
         runs: list[list[str]] = []
         for letters in (LOOK_ALIKES.get(c, c) for c in word if c in LOOK_ALIKES or c not in SEPARATORS):
             if runs and runs[-1][0] == letters:
@@ -75,7 +115,7 @@ class Speller:
                             after[at] = (score, text + letter * times)
             states = after
         ended = ((score + self._step(context, "$"), text) for context, (score, text) in states.items())
-        return max(ended, default=(0.0, ""))[1]
+        return max(ended, default=(0.0, ""))
 
 
 def _disguised(word: str) -> bool:
@@ -83,6 +123,19 @@ def _disguised(word: str) -> bool:
     return len(word) < 40 and any(map(str.isalpha, word)) and (not word.isalpha() or LONG_RUN.search(word) is not None)
 
 
+def _short_runs(text: str) -> str:
+    """``text`` with at most three equal characters in a row; longer runs are read alike."""
+    return LONG_RUN.sub(r"\1\1\1", text)
+
+
+def _spaced_letters(tokens: list[str]) -> str:
+    """The letters of a run of short tokens, or nothing if too few of them stand alone."""
+    bare = [b for t in tokens if (b := t if t in ALONE else t.strip(PUNCTUATION))]
+    alone = sum(len(t) == 1 for t in bare)
+    letters = "".join(bare)
+    return _short_runs(letters) if alone > 2 and 2 * alone > len(bare) and any(map(str.isalpha, letters)) else ""
+
+
 class Scorer:
     """Toxic share of the strongest word in a text, learned per word and stem."""
 
@@ -103,7 +156,7 @@ class Scorer:
         if share is None:
             bare = word.strip(PUNCTUATION)
             share = self._plain(bare)
-            for form in {bare, word}:
+            for form in {_short_runs(bare), _short_runs(word)}:
                 if _disguised(form):
                     share = max(share, self._plain(self.speller.restore(form)))
             if len(self.known) >= self.MOST:
@@ -115,7 +168,8 @@ class Scorer:
         """Score from 0 to 1: that of the strongest word, raised by further words that are mostly toxic."""
         lowered = (text or "").lower()
         words = set(lowered.split())
-        words.update("".join(m.group().split()) for m in SPACED_OUT.finditer(lowered))
+        for run in SPACED_OUT.finditer(lowered):
+            words.update(self.speller.split(_spaced_letters(BETWEEN.split(run.group()))))
         shares = sorted(map(self.word, words), reverse=True)[:5]
         clean = 1.0 - max([self.base, *shares[:1]])
         for share in shares[1:]:
@@ -198,7 +252,11 @@ def learn(
         .orderBy(F.desc("n"), "gram")
         .limit(200_000)
     )
-    speller = Speller({r["gram"]: r["n"] for r in letters.collect()})
+    # Words that runs of single letters are split into: the most frequent ones and the telling ones.
+    usual = counts.where("feature not like '%*'").orderBy(F.desc("n"), "feature").limit(max_features)
+    words = {r["feature"]: r["n"] for part in (usual, telling) for r in part.select("feature", "n").collect()}
+    words = {word: n for word, n in words.items() if not word.endswith("*")}
+    speller = Speller({r["gram"]: r["n"] for r in letters.collect()}, words)
     counts.unpersist()
     plain = Scorer(shares, speller, base)
     labelled = texts.join(F.broadcast(some), "id")
@@ -209,12 +267,14 @@ def learn(
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text") -> DataFrame:
     """Add column ``toxicity`` (0 to 1) to the documents; null and empty texts get the usual share."""
-    shared = docs.sparkSession.sparkContext.broadcast((scorer.shares, scorer.speller.grams, scorer.base, scorer.cut))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (scorer.shares, scorer.speller.grams, scorer.speller.words, scorer.base, scorer.cut)
+    )
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shares, grams, base, cut = shared.value
-        own = Scorer(shares, Speller(grams), base, cut)
+        shares, grams, words, base, cut = shared.value
+        own = Scorer(shares, Speller(grams, words), base, cut)
         for texts in batches:
             yield pd.Series([own.text(t) for t in texts], dtype="float64")
 

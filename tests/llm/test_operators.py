@@ -156,6 +156,23 @@ def test_disguised_insults_are_found(spark):
     assert all(scores[k] >= 0.3 for k in (0, 2, 3, 4)) and all(0 <= s < 0.3 for s in scores[5:])
 
 
+def test_spaced_and_altered_insults_are_found_alone(spark):
+    """Made-up documents with a mild insult that never stands beside its plain spelling."""
+    usual = "you are a real man and the rest of it is fine today"
+    toxic = [f"{sentence(k, 30)} {usual} stupid idiot scum" for k in range(60)]
+    clean = [f"{sentence(k + 1000, 40)} {usual}" for k in range(240)]
+    labels = spark.createDataFrame([(k, int(k < 60)) for k in range(300)], "doc_id long, toxic int")
+    scorer = toxicity.learn(documents(spark, toxic + clean), labels)
+    assert scorer.speller.split("astupid") == ["a", "stupid"]
+    assert scorer.speller.split("idiotscum") == ["idiot", "scum"]
+    found = ["i d i o t.", "a s t u p i d man", "i d i o t s c u m", "y o u , i d i o t !", "(i. d. i. o. t.)", "st u p i d", "i.d i-o t"]
+    found += ["1d10t", "stup1d", "$tupid", "s t u p 1 d", "idi" + "o" * 40 + "t", "s t u p " + "i " * 40 + "d"]
+    fine = ["a r e a l m a n", "it is a r e a l", "1 2 3 4 5", "a b c d e f", "! ! !", "o" * 90, ". . .", "f i n e t o d a y"]
+    assert {t: scorer.text(t) >= 0.3 for t in found + fine} == {t: t in found for t in found + fine}
+    scores = toxicity.score_toxicity(documents(spark, found), scorer).collect()
+    assert all(r.toxicity == scorer.text(r.text) for r in scores)
+
+
 def test_similar_lines_keep_one(spark):
     line = sentence(1, 40)
     texts = [f"{line}\nother words here", f"new\n{line} more", line.upper(), *ODD_TEXTS, "\n".join(map(sentence, range(20, 40)))]
