@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylayers.llm import decontamination, embedding_dedup, language_model, line_dedup, mixing, simhash, token_counts, token_files, toxicity, url_filter
+from citylayers.llm import decontamination, embedding_dedup, language_id, language_model, line_dedup, mixing, phrases
+from citylayers.llm import resampling, simhash, token_counts, token_files, toxicity, url_filter
 from citylayers.plans.inputs import table_path
 from citylayers.session import new_work_dir
 
@@ -132,3 +133,22 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings at a cosine of 0.95 or more."""
     return embedding_dedup.near_duplicate_embeddings(_table(spark, tables_dir, "embeddings"), threshold=0.95)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by its text, learned from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = id_remainder(3) == 1
+    found = language_id.identify_languages(docs, language_id.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark texts."""
+    docs, benchmark = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, benchmark, percent=10, min_words=20, max_run=1, buckets=10_000, seed=2024)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
