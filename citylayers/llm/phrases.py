@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +93,14 @@ def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield from (Words(*rest) for rest in held.items())
 
 
+def _part_and_key(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each hash in the upper half of a number, and a short key in the lower.
+
+    Two phrases of a partition rarely share a key, and if they do, both are only counted once more.
+    """
+    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype("i8") << 32 | (hashes & np.uint64(0xFFFFFFFF)).astype("i8")
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct key once, with the sum of its counts."""
     if not len(keys):
@@ -113,7 +122,7 @@ class Summary:
 
     def __init__(self, threshold: int, capacity: int):
         self.threshold, self.capacity, self.lost = threshold, capacity, 0
-        self.keys, self.counts = np.array([], "i8"), np.array([], "i8")
+        self.keys, self.counts = np.array([], "u4"), np.array([], "i8")
 
     def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.keys, self.counts = add_up(np.append(self.keys, keys), np.append(self.counts, counts))
@@ -129,19 +138,22 @@ class Summary:
         return self.keys[self.counts + self.lost >= self.threshold]
 
 
-def _phrase_hashes(texts: DataFrame, min_words: int, max_words: int, marks: Broadcast | None) -> DataFrame:
-    """(gram, n): hashes of phrases with their counts, added up within each task."""
+def _phrase_hashes(texts: DataFrame, min_words: int, max_words: int, parts: int, marks: Broadcast | None) -> DataFrame:
+    """(part, keys, counts): hashed phrases of the texts, in one block for each task and partition."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
             keys, counts = add_up(np.concatenate(grams), np.concatenate(times))
-            return pa.record_batch({"gram": keys, "n": counts})
+            found, first = np.unique(keys >> 32, return_index=True)
+            blocks = [[own.tobytes() for own in np.split(values.astype("u4"), first)[1:]] for values in (keys, counts)]
+            keys, counts = (pa.array(own, pa.binary()) for own in blocks)
+            return pa.record_batch({"part": found.astype("i4"), "keys": keys, "counts": counts})
 
         grams, times, held = [np.array([], "i8")], [np.array([], "i8")], 0
         for words in _in_chunks(batches):
             for n, _, hashes in words.runs(max_words, marks and marks.value):
                 if n >= min_words:
-                    keys, counts = np.unique(hashes.view("i8"), return_counts=True)
+                    keys, counts = np.unique(_part_and_key(hashes, parts), return_counts=True)
                     grams.append(keys)
                     times.append(counts)
                     held += len(keys)
@@ -150,31 +162,30 @@ def _phrase_hashes(texts: DataFrame, min_words: int, max_words: int, marks: Broa
                 grams, times, held = grams[:1], times[:1], 0
         yield counted()
 
-    return texts.mapInArrow(count, "gram long, n long")
+    return texts.mapInArrow(count, "part int, keys binary, counts binary")
 
 
-def _frequent_hashes(hashes: DataFrame, threshold: int, summaries: int, capacity: int) -> DataFrame:
-    """(gram): hashes of all phrases that reach the threshold, and of few others."""
+def _frequent_keys(blocks: DataFrame, threshold: int, parts: int, capacity: int) -> DataFrame:
+    """(key): keys of all phrases that reach the threshold, and of few others."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, held = Summary(threshold, capacity), []
+        summary, held, size = Summary(threshold, capacity), [], 0
         for batch in chain(batches, [None]):
-            if batch is not None:
-                held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-            if held and (batch is None or sum(len(keys) for keys, _ in held) > capacity // 2):
+            for keys, counts in zip(*(batch.column(k).to_pylist() for k in (1, 2))) if batch else ():
+                held.append((np.frombuffer(keys, "u4"), np.frombuffer(counts, "u4")))
+                size += len(held[-1][0])
+            if held and (batch is None or size > capacity // 2):
                 summary.merge(*map(np.concatenate, zip(*held)))
-                held = []
-        yield pa.record_batch({"gram": summary.frequent()})
+                held, size = [], 0
+        yield pa.record_batch({"key": summary.frequent().astype("i8")})
 
-    return hashes.repartition(summaries, "gram").mapInArrow(summarize, "gram long")
+    return blocks.repartitionById(parts, "part").mapInArrow(summarize, "key long")
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """One bit per slot, set where a hash falls; of this size whatever the number of hashes."""
-    slot = F.pmod("gram", F.lit(BITMAP_SLOTS))
-    words = hashes.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(gram, {BITMAP_SLOTS}) % 64 AS INT))")).alias("bits")
-    )
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """One bit per slot, set where a key falls; of this size whatever the number of keys."""
+    word = F.floor(F.col("key") % BITMAP_SLOTS / 64).alias("word")
+    words = keys.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key % 64 AS INT))")).alias("bits"))
     bitmap = np.zeros(BITMAP_SLOTS // 64, "i8")
     found = words.toPandas()
     bitmap[found["word"].to_numpy("i8")] = found["bits"].to_numpy("i8")
@@ -182,10 +193,77 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
 
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes.view("i8") & (BITMAP_SLOTS - 1)
+    slot = (hashes & np.uint64(BITMAP_SLOTS - 1)).astype("i8")
     return (bitmap[slot >> 6] >> (slot & 63)) & 1 == 1
 
 
+_COUNTED = pa.schema({"part": pa.int32(), "lang": pa.string(), "phrases": pa.list_(pa.string()), "counts": pa.list_(pa.int64())})
+
+
+def _marked_phrases(texts: DataFrame, max_words: int, parts: int, marks: Broadcast) -> DataFrame:
+    """(part, lang, phrases, counts): the marked phrases, in one block for each task, language and partition.
+
+    An empty phrase in partition 0 holds the number of all words.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            rows = []
+            for lang, seen in phrases.items():
+                hashes, counts = add_up(*map(np.concatenate, zip(*times[lang])))
+                part = _part_and_key(hashes, parts) >> 32
+                order = np.argsort(part, kind="stable")
+                found, first = np.unique(part[order], return_index=True)
+                for number, own in zip(found.tolist(), np.split(order, first[1:])):
+                    texts = [seen[h].decode() for h in hashes[own].tolist()]
+                    rows.append({"part": number, "lang": lang, "phrases": texts, "counts": counts[own]})
+                rows.append({"part": 0, "lang": lang, "phrases": [""], "counts": [totals[lang]]})
+            return pa.RecordBatch.from_pylist(rows, _COUNTED)
+
+        phrases: dict[str, dict[int, bytes]] = {}
+        times: dict[str, list] = {}
+        totals: Counter = Counter()
+        for words in _in_chunks(batches):
+            seen = phrases.setdefault(words.lang, {})
+            for n, places, hashes in words.runs(max_words, marks.value):
+                if n == 1:
+                    totals[words.lang] += len(places)
+                hit = _marked(marks.value, hashes)
+                found, first, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
+                times.setdefault(words.lang, []).append((found, counts))
+                for h, place in zip(found.tolist(), places[hit][first].tolist()):
+                    if h not in seen:
+                        seen[h] = words.phrase(place, n)
+            if sum(map(len, phrases.values())) > _HELD_PHRASES // 2:
+                yield counted()
+                phrases, times, totals = {}, {}, Counter()
+        yield counted()
+
+    return texts.mapInArrow(count, "part int, lang string, phrases array<string>, counts array<long>")
+
+
+def _exact_counts(blocks: DataFrame, min_count: int, parts: int) -> DataFrame:
+    """(lang, phrase, f) of all phrases that reach ``min_count``, and of the empty phrase."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def added(tables: list[pa.Table]) -> pa.Table:
+            return pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(names)
+
+        names = ["lang", "phrase", "f"]
+        held = [pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "f": pa.array([], pa.int64())})]
+        for batch in batches:
+            lang, phrases, counts = (batch.column(k) for k in (1, 2, 3))
+            lang = lang.take(pc.list_parent_indices(phrases))
+            held.append(pa.table([lang, phrases.flatten(), counts.flatten()], names))
+            if sum(map(len, held)) > max(_HELD_PHRASES, 2 * len(held[0])):
+                held = [added(held)]
+        total = added(held)
+        enough = pc.or_(pc.greater_equal(total["f"], min_count), pc.equal(total["phrase"], ""))
+        yield from total.filter(enough).to_batches()
+
+    return blocks.repartitionById(parts, "part").mapInArrow(add, "lang string, phrase string, f long")
+
+
 def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, lang: Column, text: Column) -> DataFrame:
     """(lang, phrase, words, f): every phrase of 1 to ``max_words`` words that occurs ``min_count`` times.
 
@@ -193,41 +271,19 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, lang: Colu
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    summaries = size // _SUMMARY_BYTES + 1
+    parts = size // _SUMMARY_BYTES + 1
     # A word and its separator take two bytes or more, so this is above mass / threshold on average;
     # where a partition has more than its share, its summary grows instead of losing a phrase.
-    capacity = max_words * (size // 2 + 1) // summaries // min_count + 1
+    capacity = max_words * (size // 2 + 1) // parts // min_count + 1
     marks, shared = np.zeros(BITMAP_SLOTS // 64, "i8"), None
     for shortest, longest in ((1, 2), (3, max_words)):
         if shortest <= max_words:
-            hashes = _phrase_hashes(texts, shortest, min(longest, max_words), shared)
-            marks |= _bitmap(_frequent_hashes(hashes, min_count, summaries, capacity))
+            blocks = _phrase_hashes(texts, shortest, min(longest, max_words), parts, shared)
+            marks |= _bitmap(_frequent_keys(blocks, min_count, parts, capacity))
             shared = docs.sparkSession.sparkContext.broadcast(marks.copy())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            langs, numbers, phrases = zip(*held) if held else ((), (), ())
-            columns = {"lang": langs, "phrase": [p.decode() for p in phrases], "words": numbers, "f": held.values()}
-            types = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "f": pa.int64()}
-            return pa.record_batch({name: pa.array(list(columns[name]), kind) for name, kind in types.items()})
-
-        held: Counter = Counter()
-        for words in _in_chunks(batches):
-            for n, places, hashes in words.runs(max_words, shared.value):
-                if n == 1:
-                    held[words.lang, 0, b""] += len(places)
-                hit = _marked(shared.value, hashes)
-                _, first, times = np.unique(hashes[hit], return_index=True, return_counts=True)
-                for place, f in zip(places[hit][first].tolist(), times.tolist()):
-                    held[words.lang, n, words.phrase(place, n)] += f
-            if len(held) > _HELD_PHRASES // 4:
-                yield counted()
-                held = Counter()
-        yield counted()
-
-    counts = texts.mapInArrow(count, "lang string, phrase string, words int, f long")
-    totals = counts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
-    return totals.where((F.col("f") >= min_count) | (F.col("words") == 0))
+    found = _exact_counts(_marked_phrases(texts, max_words, parts, shared), min_count, parts)
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return found.select("lang", "phrase", words.alias("words"), "f")
 
 
 def _with_weakest_cut(found: DataFrame, scale: int) -> DataFrame:
