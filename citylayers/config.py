@@ -25,6 +25,7 @@ class LayerConfig:
     by_borough: str
     quarantine: str
     export_ledger: str
+    daily_runs: str
     table_format: str = "parquet"
     # "lines": raw_exports is a table of export lines (file_name, line_no, line);
     # "csv": raw_exports is a folder of CSV export files, found by raw_glob below it.
@@ -44,5 +45,6 @@ class LayerConfig:
             by_borough=_join(root, "gold", "by_borough"),
             quarantine=_join(root, "quarantine", "service_requests"),
             export_ledger=_join(root, "bronze", "_loaded_exports"),
+            daily_runs=_join(root, "daily"),
             table_format=table_format,
         )

@@ -66,6 +66,14 @@ def _decoded(packed: str, c: str, dtype: str) -> Column:
     return v.alias(c)
 
 
+def _with_keys(df: DataFrame, keys: Sequence[str], listed: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``df`` with the ``listed`` keys, nulls matching nulls."""
+    same = F.lit(True)
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+    return df.join(listed, same, how)
+
+
 def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one whole row per key: the first by ``order_by`` ascending with nulls last.
 
@@ -73,8 +81,11 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     rows that tie on all columns are identical, so which one survives makes no difference.
     Null keys form one group, as in GROUP BY.
 
-    Planned as ``min(struct(order key, row))`` grouped by the key rather than as a
-    ``row_number()`` window: the partial aggregate before the shuffle collapses each map
+    Most keys occur once.  The keys alone are counted first, and rows whose key is not repeated
+    pass through, so a report that needs three columns reads only those three of them.
+
+    Rows of repeated keys are compared as ``min(struct(order key, row))`` grouped by the key rather
+    than by a ``row_number()`` window: the partial aggregate before the shuffle collapses each map
     partition's copies of a key into one row, so a key holding a large share of all rows
     (a hot key, or the null key) is reduced where it is read instead of arriving whole at a
     single task.  The ordering struct doubles as the row: each column is one field (see
@@ -85,8 +96,10 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     order = list(order_by) if order_by is not None else list(cols)
     order += [c for c in cols if c not in order]
     fields = [f for c in order for f in _order_field(c, types[c])]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
-    return picked.select(*[_decoded("_first", c, types[c]) for c in cols])
+    repeated = df.groupBy(*(F.col(c).alias(f"_key_{c}") for c in keys)).count().where("count > 1").drop("count")
+    picked = _with_keys(df, keys, repeated, "left_semi").groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    first = picked.select(*[_decoded("_first", c, types[c]) for c in cols])
+    return _with_keys(df, keys, repeated, "left_anti").unionByName(first)
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
@@ -98,7 +111,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | N
 
 def add_year_month(df: DataFrame, ts_col: str = "created_date") -> DataFrame:
     """Append month and year of ``ts_col``; both null when it is null."""
-    return df.withColumns({"month": extract_month(F.col(ts_col)), "year": extract_year(F.col(ts_col))})
+    return derive_columns(df, {"month": extract_month(F.col(ts_col)), "year": extract_year(F.col(ts_col))})
 
 
 def silver_order() -> list[str]:
@@ -114,5 +127,5 @@ def clean_requests(bronze: DataFrame) -> DataFrame:
     """
     typed = filter_not_null(bronze.select(*REQUEST_COLUMNS), ["complaint_type"])
     typed = coerce_timestamp(typed, ["created_date", "closed_date"])
-    one_per_key = keep_first_per_key(typed, ["unique_key"], silver_order())
+    one_per_key = dedup_by_key(typed, ["unique_key"], silver_order())
     return add_year_month(one_per_key).select(*SILVER_COLUMNS)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from citylayers.session import cut_lineage
 
 
-def _slices(df: DataFrame, sort_cols: Sequence[str], n_slices: int | None) -> DataFrame:
+def sorted_slices(df: DataFrame, sort_cols: Sequence[str], n_slices: int | None) -> DataFrame:
+    """``df`` with ``_slice``: the rows in order, cut into slices of about equal size."""
     n = n_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
     # Range bounds come from a sample; materialising fixes each row's slice for the
@@ -36,7 +37,7 @@ def previous_in_group(
     """Add ``prev_<c>`` for each value column: its value on the previous row of the same
     group in ``order_cols`` order (ascending, nulls first), or null on a group's first row."""
     keys = [*group_cols, *order_cols]
-    sliced = _slices(df, keys, n_slices)
+    sliced = sorted_slices(df, keys, n_slices)
     in_slice = Window.partitionBy("_slice").orderBy(*keys)
     same_group_as_prev = None
     for g in group_cols:
@@ -80,7 +81,7 @@ def runs_in_group(
     slice and offset by the starts of earlier slices, so they are unique across groups.
     """
     keys = [*group_cols, *order_cols]
-    sliced = _slices(df, keys, n_slices)
+    sliced = sorted_slices(df, keys, n_slices)
     in_slice = Window.partitionBy("_slice").orderBy(*keys)
     flagged = sliced.withColumn("_start", starts_run.cast("long"))
     per_slice = flagged.groupBy("_slice").agg(F.sum("_start").alias("_n"))
@@ -121,7 +122,7 @@ def running_total_in_group(
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
     keys = [*group_cols, *order_cols]
-    sliced = _slices(df, keys, n_slices).withColumn("_w", weight)
+    sliced = sorted_slices(df, keys, n_slices).withColumn("_w", weight)
     in_part = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = sliced.withColumn("_local", F.sum("_w").over(in_part))
     per_slice = sliced.groupBy("_slice", *group_cols).agg(F.sum("_w").alias("_part"))

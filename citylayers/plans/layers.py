@@ -124,13 +124,13 @@ def silver_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     """The two monthly count tables of the gold layer."""
     return {
-        "top_complaints": sort_by_count(monthly_counts(silver, "complaint_type")),
+        "top_complaints": monthly_counts(silver, "complaint_type"),
         "by_borough": monthly_counts(silver, "borough"),
     }
 
 
 def gold_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
-    """Rewrite both monthly count tables from silver in one stage run.
+    """Rewrite both monthly count tables from silver in one stage run, partitioned by month.
 
     A silver table whose last write stopped midway counts as missing, so the counts stay as they
     are until silver has been written again.
@@ -142,11 +142,14 @@ def gold_stage(spark: SparkSession, cfg: LayerConfig) -> StageResult:
     tables = gold_tables(silver)
     types, types_obs = _counted(tables["top_complaints"])
     boroughs, boroughs_obs = _counted(tables["by_borough"])
-    table_overwrite(types, cfg.top_complaints, cfg.table_format)
-    table_overwrite(boroughs, cfg.by_borough, cfg.table_format)
+    table_overwrite_partitioned(types, cfg.top_complaints, cfg.table_format)
+    table_overwrite_partitioned(boroughs, cfg.by_borough, cfg.table_format)
     return StageResult("gold", WRITTEN, _rows(types_obs) + _rows(boroughs_obs), (cfg.top_complaints, cfg.by_borough))
 
 
+STAGES = {"bronze": bronze_stage, "silver": silver_stage, "gold": gold_stage}
+
+
 def run_layers(spark: SparkSession, cfg: LayerConfig, quarantine: bool = False) -> list[StageResult]:
     """Bronze, silver and gold in order, with one configuration."""
     return [bronze_stage(spark, cfg, quarantine), silver_stage(spark, cfg), gold_stage(spark, cfg)]

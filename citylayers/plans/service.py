@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from citylayers.operators import places
 from citylayers.operators.aggregates import monthly_counts
+from citylayers.operators.as_of import join_as_of
 from citylayers.operators.cleaning import add_year_month
+from citylayers.operators.summaries import monthly_summaries, trailing_summary
 from citylayers.operators.updates import status_periods
 from citylayers.plans.inputs import building_requests, raw_requests, request_updates, silver_requests
 from citylayers.plans.layers import stored_layers
@@ -60,6 +62,31 @@ def request_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_scan(spark, path)
 
 
+def status_at_due_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status that each request with a due date had reached when it fell due."""
+    due = silver_requests(spark, tables_dir).where("unique_key is not null and due_date is not null")
+    updates = request_updates(spark, tables_dir).where("status is not null").withColumnRenamed("status", "status_at_due")
+    return join_as_of(
+        due.select("unique_key", "complaint_type", "agency", "due_date"),
+        updates,
+        key="unique_key",
+        row_time="due_date",
+        event_time="updated_at",
+        ties=["update_id"],
+        values=["status_at_due", "updated_at"],
+    )
+
+
+def rolling_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, distinct addresses and resolution hours per borough over the last twelve months.
+
+    Requests are read once, for the stored monthly summaries; every period is answered from those.
+    """
+    path = new_work_dir(spark, "summaries") + "/borough_months"
+    table_overwrite(monthly_summaries(silver_requests(spark, tables_dir)), path)
+    return trailing_summary(table_scan(spark, path), months=12)
+
+
 def chart_data(spark: SparkSession, gold_paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
     """(dimension, year_month, value, count) of each dimension's report, zero where a month lacks a value.
 
@@ -184,3 +211,10 @@ LAYER_RECONCILIATION_SQL = with_silver(
     "CAST(coalesce(s.n, 0) AS BIGINT) AS type_count, CAST(coalesce(s.n, 0) AS BIGINT) AS borough_count, true AS balanced "
     "FROM b LEFT JOIN s ON b.year IS NOT DISTINCT FROM s.year AND b.month IS NOT DISTINCT FROM s.month"
 )
+
+STATUS_AT_DUE_DATE_SQL = with_silver(
+    "SELECT s.unique_key, s.complaint_type, s.agency, s.due_date, max_by(u.status, (u.updated_at, u.update_id)) AS status_at_due, "
+    "max(u.updated_at) AS updated_at FROM silver s LEFT JOIN request_updates u ON u.unique_key = s.unique_key "
+    "AND u.updated_at <= s.due_date AND u.status IS NOT NULL WHERE s.unique_key IS NOT NULL AND s.due_date IS NOT NULL "
+    "GROUP BY s.unique_key, s.complaint_type, s.agency, s.due_date"
+)

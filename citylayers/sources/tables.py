@@ -1,8 +1,9 @@
 """Reading and writing tables by path.
 
-Parquet is the default format.  Unlike a transactional table format, a Parquet overwrite
-is not atomic and keeps no history: a job that dies mid-write leaves a partial folder that
-the next successful run replaces.  Pass another ``fmt`` where one is installed.
+Parquet is the default format.  A Parquet overwrite is not atomic and keeps no history: a job that
+dies mid-write leaves a partial folder that the next successful run replaces.  The format
+``VERSIONED`` keeps Parquet files too, but readers see the last whole write at any time (see
+``versions``).  Pass another ``fmt`` where one is installed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citylayers.sources.versions import NoSuchVersionError, version_folder, write_version
+
+VERSIONED = "versioned"
 READY, MISSING, EMPTY = "ready", "missing", "empty"
 
 
@@ -38,6 +42,8 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.S
     With a ``schema``, columns come back in that order and an empty partitioned table or an
     all-null partition column still reads with the declared types.
     """
+    if fmt == VERSIONED:
+        path, fmt = version_folder(spark, path), "parquet"
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -49,6 +55,8 @@ def input_status(spark: SparkSession, path: str, fmt: str = "parquet", schema: T
     """'missing' when nothing exists at ``path``, 'empty' for a table with no rows, else 'ready'."""
     try:
         df = table_scan(spark, path, fmt, schema)
+    except NoSuchVersionError:
+        return MISSING
     except AnalysisException as err:
         if _is_missing_path(err):
             return MISSING
@@ -85,6 +93,9 @@ def read_if_ready(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace an unpartitioned table; a rerun does not add rows."""
+    if fmt == VERSIONED:
+        write_version(df, path)
+        return
     df.write.format(fmt).mode("overwrite").save(path)
 
 
@@ -101,6 +112,9 @@ def table_overwrite_partitioned(
     packs light ones together, so each task writes few files and no task gets a whole
     month of a skewed table.
     """
+    if fmt == VERSIONED:
+        write_version(df, path, partition_by)
+        return
     laid_out = df.hint("rebalance", *partition_by)
     (
         laid_out.write.format(fmt)
@@ -128,6 +142,26 @@ def overwrite_partitions(
     )
 
 
+def replace_partitions(df: DataFrame, path: str, months: Sequence[tuple[int | None, int | None]], fmt: str = "parquet") -> None:
+    """Put ``df`` in place of the listed (year, month) partitions; all others keep their files.
+
+    A listed month without rows in ``df`` is emptied.  ``df`` must not read from ``path``.  A versioned
+    table gets a new version with the other months' rows as they were.
+    """
+    if fmt == VERSIONED:
+        listed = df.sparkSession.createDataFrame(list(months), "_year int, _month int")
+        same = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+        others = table_scan(df.sparkSession, path, fmt, df.schema).join(F.broadcast(listed), same, "left_anti")
+        write_version(others.unionByName(df), path, ("year", "month"))
+        return
+    overwrite_partitions(df, path, fmt)
+    filled = {(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()}
+    for month in set(months) - filled:
+        names = ("__HIVE_DEFAULT_PARTITION__" if v is None else v for v in month)
+        folder = "/".join(f"{column}={name}" for column, name in zip(("year", "month"), names))
+        df.drop("year", "month").limit(0).write.format(fmt).mode("overwrite").save(f"{path}/{folder}")
+
+
 def _field_key(f: T.StructField) -> str:
     return f.name.lower()
 
