@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from citylayers.operators.analytics import resolution_hours
-from citylayers.plans import analytics
+from citylayers.plans import analytics, service
 from citylayers.plans.inputs import silver_requests
 
 
@@ -43,6 +43,25 @@ def test_resolution_percentiles_within_rank_allowance(spark, odd_dir):
             assert _exact_percentile(v, p - 0.01) <= est <= _exact_percentile(v, p + 0.01)
 
 
+def test_rolling_year_within_allowances(spark, odd_dir):
+    silver = silver_requests(spark, odd_dir).where("year is not null").toPandas()
+    silver["at"] = silver.year * 12 + silver.month
+    hours = (silver.closed_date - silver.created_date).dt.total_seconds() / 3600
+    silver["hours"] = hours.where(hours >= 0)
+    silver["borough"] = silver.borough.fillna("none")
+    got = service.rolling_year_summary(spark, odd_dir).collect()
+    assert len(got) == len(silver[["borough", "at"]].drop_duplicates())
+    for r in got:
+        at = r.year * 12 + r.month
+        rows = silver[(silver.borough == (r.borough or "none")) & (silver["at"] <= at) & (silver["at"] > at - 12)]
+        assert r.n_requests == len(rows)
+        true = rows.incident_address.nunique()
+        assert abs(r.approx_addresses - true) <= 0.05 * true + 2
+        v = rows.hours.dropna().to_numpy()
+        for est, p in ((r.approx_median_hours, 0.5), (r.approx_p90_hours, 0.9)):
+            assert est is None if not len(v) else _exact_percentile(v, p - 0.01) <= est <= _exact_percentile(v, p + 0.01)
+
+
 def test_top_addresses_are_the_exact_leaders(spark, odd_dir):
     silver = silver_requests(spark, odd_dir).filter("year IS NOT NULL AND incident_address IS NOT NULL")
     counts = silver.groupBy("year", "incident_address").count().toPandas()

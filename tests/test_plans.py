@@ -27,6 +27,13 @@ def test_untyped_filter_reaches_the_scan_and_dedup_is_partial(spark, small_dir,
     assert "partial_min" in text
 
 
+def test_counts_of_cleaned_requests_shuffle_no_whole_rows(spark, small_dir, capsys):
+    """Only rows of repeated keys are compared whole; the others are read in the columns that count."""
+    text = plan_text(monthly_counts(clean_requests(raw_requests(spark, small_dir)), "complaint_type"), capsys)
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert "ReadSchema: struct<unique_key:string,created_date:timestamp_ntz,complaint_type:string>" in schemas
+
+
 def test_gold_over_stored_silver_reads_three_columns_and_prunes_months(spark, small_dir, scratch_dir, capsys):
     cfg = replace(LayerConfig.under(scratch_dir), bronze=table_path(small_dir, "service_requests"))
     silver_stage(spark, cfg)

@@ -15,6 +15,7 @@ NAMES = [
     "request_status_history",
     "dashboard_chart_data",
     "layer_reconciliation",
+    "status_at_due_date",
 ]
 
 

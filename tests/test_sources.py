@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from citylayers.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from citylayers.sources import tables
+from citylayers.sources.csv_files import csv_scan_typed
 
 
 def _requests(spark, rows: list[dict]):
@@ -65,3 +66,13 @@ def test_input_status_and_partition_overwrite(spark, scratch_dir):
     assert got == sorted([("a", 2020, 1), ("c", 2020, 2), ("n", None, None)], key=repr) or got == [("a", 2020, 1), ("c", 2020, 2), ("n", None, None)]
     tables.table_overwrite_partitioned(spark.createDataFrame([("d", 2021, 1)], schema), path)
     assert [tuple(r) for r in tables.table_scan(spark, path, "parquet", schema).collect()] == [("d", 2021, 1)]
+
+
+def test_csv_scan_binds_by_position_and_keeps_odd_rows(spark, tmp_path):
+    """Short rows are filled with nulls, extra fields dropped, bad values null; the header's names don't count."""
+    (tmp_path / "a.csv").write_text('B,When,A\n1.5,2021-03-04T05:06:07.000,"x, y"\nnone,yesterday\n2,,z,more,fields\n,,\n')
+    schema = T.StructType([T.StructField("n", T.DoubleType()), T.StructField("at", T.TimestampNTZType()), T.StructField("t", T.StringType())])
+    rows = [tuple(r) for r in csv_scan_typed(spark, str(tmp_path), schema).collect()]
+    assert rows == [(1.5, dt.datetime(2021, 3, 4, 5, 6, 7), "x, y"), (None, None, None), (2.0, None, "z"), (None, None, None)]
+    us = csv_scan_typed(spark, str(tmp_path), schema, timestampNTZFormat="yyyy", mode="DROPMALFORMED")
+    assert us.columns == ["n", "at", "t"]
