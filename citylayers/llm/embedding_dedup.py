@@ -137,8 +137,9 @@ def linked_pairs(units: DataFrame, threshold: float, overlap: int) -> DataFrame:
         medoid = int(np.argmax(x @ x.mean(0)))
         a, b = [], []
         for at in range(len(ids)):
+            # Searched with some slack, as a cosine's last digits depend on how it was added up.
             for k in search_range(x, lists, medoid, x[at], threshold - 1e-9):
-                if k != at:
+                if k != at and x[min(at, k)] @ x[max(at, k)] >= threshold:
                     a.append(min(ids[at], ids[k]))
                     b.append(max(ids[at], ids[k]))
         return pd.DataFrame({"a": pd.Series(a, dtype="int64"), "b": pd.Series(b, dtype="int64")}).drop_duplicates()

@@ -6,7 +6,7 @@ a text where it is read.  Only the rare rest of each document is shuffled and jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words sent to every executor, none longer than HEAD_CHARS: at most some 50 MB in each worker.
@@ -15,9 +15,16 @@ HEAD_CHARS = 40
 
 
 def frequent_terms(terms: DataFrame, size: int = HEAD_TERMS) -> list:
-    """The ``size`` most frequent rows of ``terms`` (term, n, ...), longest-lived first."""
+    """The most frequent rows of ``terms`` (term, n, ...), at most ``size``.
+
+    Counts that tie at the border are left out together.  How many terms have each count is added up
+    first, so that only the wanted rows reach the driver.
+    """
     short = terms.where(F.length("term") <= HEAD_CHARS)
-    return short.orderBy(F.desc("n"), "term").limit(size).collect()
+    # One row per distinct count, of which there are about as many as the root of all words.
+    above = F.sum("count").over(Window.orderBy(F.desc("n")))
+    lowest = short.groupBy("n").count().withColumn("above", above).where(F.col("above") <= size).agg(F.min("n")).first()[0]
+    return short.where(F.col("n") >= lowest).collect() if lowest is not None else []
 
 
 def sum_over_rare(docs: DataFrame, terms: DataFrame, sums: dict) -> DataFrame:

@@ -17,6 +17,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citylayers.llm.components import saved
 from citylayers.llm.terms import frequent_terms, sum_over_rare
@@ -27,6 +28,11 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 MIXED_SPACE = regex.compile(r"\s \s|^ \s|\s $| $")
 
 
+#: Documents whose pre-tokens are counted to choose those that every executor knows the pieces of.
+#: The choice changes the speed alone: all other pre-tokens are looked up in a joined table.
+SAMPLED_DOCS = 10_000
+
+
 class PreTokens:
     """Counts a text's pre-tokens; the split of each space-separated word is kept for the next time."""
 
@@ -81,20 +87,23 @@ def _special_strings(path: str) -> list[str]:
     return sorted(plain, key=len, reverse=True)
 
 
-def pre_token_table(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
-    """(term, n, pieces) for each distinct pre-token of all documents."""
-    special = _special_strings(tokenizer_path)
+def sampled_pre_tokens(docs: DataFrame, special: list[str], text_column: str) -> DataFrame:
+    """(term, n) for each distinct pre-token of about ``SAMPLED_DOCS`` documents."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, held = PreTokens(special), Counter()
+        split = PreTokens(special)
         for batch in batches:
+            held = Counter()
             for text in batch["text"]:
-                if text:
-                    held.update(split.of(text)[0])
-                if len(held) > 500_000:
-                    yield pd.DataFrame({"term": list(held), "n": list(held.values())})
-                    held.clear()
-        yield pd.DataFrame({"term": pd.Series(list(held), dtype="object"), "n": pd.Series(list(held.values()), dtype="int64")})
+                held.update(split.of(text or "")[0])
+            yield pd.DataFrame({"term": pd.Series(list(held), dtype="object"), "n": pd.Series(list(held.values()), dtype="int64")})
+
+    texts = docs.select(F.col(f"`{text_column}`").alias("text")).sample(min(1.0, SAMPLED_DOCS / max(1, docs.count())), seed=1)
+    return texts.mapInPandas(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def with_pieces(terms: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``terms`` with ``pieces``, the number of tokens of each term."""
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(tokenizer_path)
@@ -102,9 +111,7 @@ def pre_token_table(docs: DataFrame, tokenizer_path: str, text_column: str = "te
             encoded = tokenizer.encode_batch_fast(batch["term"].tolist(), add_special_tokens=False)
             yield batch.assign(pieces=[len(e.ids) for e in encoded])
 
-    texts = docs.select(F.col(f"`{text_column}`").alias("text"))
-    terms = texts.mapInPandas(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return terms.mapInPandas(tokenized, "term string, n long, pieces int")
+    return terms.mapInPandas(tokenized, T.StructType([*terms.schema.fields, T.StructField("pieces", T.IntegerType())]))
 
 
 def count_tokens(
@@ -115,9 +122,9 @@ def count_tokens(
     Counts equal those of encoding the whole text without added special tokens.  Null and empty
     texts have 0 bytes and 0 tokens; repeated ids keep their rows.
     """
-    terms = saved(pre_token_table(docs, tokenizer_path, text_column), "pre-tokens")
-    head = docs.sparkSession.sparkContext.broadcast({r["term"]: r["pieces"] for r in frequent_terms(terms)})
     special = _special_strings(tokenizer_path)
+    frequent = saved(with_pieces(sampled_pre_tokens(docs, special, text_column), tokenizer_path), "pre-tokens")
+    head = docs.sparkSession.sparkContext.broadcast({r["term"]: r["pieces"] for r in frequent_terms(frequent)})
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, split = head.value, PreTokens(special)
@@ -141,7 +148,8 @@ def count_tokens(
         looked_up, f"id {kind}, row long, n_bytes long, known long, rare array<string>, times array<long>"
     )
     read = saved(read, "token-counts")
-    rare = sum_over_rare(read, terms.select("term", "pieces"), {"more": F.col("times") * F.col("pieces")})
+    terms = with_pieces(read.select(F.explode("rare").alias("term")).distinct(), tokenizer_path)
+    rare = sum_over_rare(read, terms, {"more": F.col("times") * F.col("pieces")})
     n_tokens = (F.col("known") + F.coalesce("more", F.lit(0))).cast("long")
     return read.join(rare, "row", "left").select(
         F.col("id").alias(id_column), "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit")

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -108,6 +109,12 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return ids[:n]
 
 
+#: How byte-level tokenizers write bytes as characters: visible ones of Latin-1 stand for themselves,
+#: the others for the characters from 256 on, in turn.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
+
+
 class TokenIds(dict):
     """Token ids of words as bytes, filled as words are met.
 
@@ -132,21 +139,32 @@ class TokenIds(dict):
         apart = not any(re.search(r"\s", t["content"]) for t in added)
         # Whether full stops and commas are apart from letters, and plain words need no preparation.
         self.stops_apart = all(self.whole(p) == self.whole(p[:-1]) + self.whole(p[-1]) for p in ("abc,", "Zyx."))
-        self.plain = all(self.whole(p) == self.bare(p) for p in ("abc", "Zyx", "HELLO", "unforeseeable"))
+        self.plain = all(self.whole(p) == self.bare(self.prepared(p)) for p in ("abc", "Zyx", "unforeseeable", "Größe", "ÉTÉ"))
         self.by_word = apart and all(self.whole(p) == b"".join(map(self.whole, p.split())) for p in self.PROBES)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    @staticmethod
+    def prepared(word: str) -> str:
+        """The word composed and in lower case, letter by letter as the tokenizer does it."""
+        return word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+
     def bare(self, word: str) -> bytes:
-        """Ids of a word of ASCII letters straight from the model, which is four times as fast."""
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
+        """Ids of a prepared word of letters straight from the model, which is several times as fast."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def _split(self, word: str) -> bytes:
-        letters = word.rstrip(".,")
-        if self.stops_apart and len(letters) == len(word) - 1 and letters.isalpha():
+        letters = word[:-1] if self.stops_apart and word[-1] in ".," else word
+        prepared = self.prepared(letters)
+        # Some letters leave a mark behind when prepared, which would join a full stop.
+        if not (letters.isalpha() and prepared.isalpha()):
+            return self.whole(word)
+        if letters != word:
             return self[letters] + self[word[-1]]
-        return self.bare(word) if self.plain and word.isascii() and word.isalpha() else self.whole(word)
+        return self.bare(prepared) if self.plain else self.whole(word)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.MOST:

@@ -17,6 +17,7 @@ import pytest
 from citylayers.llm import decontamination, embedding_dedup, gru, language_model, line_dedup, mixing, simhash
 from citylayers.llm import token_counts, token_files, toxicity, url_filter
 from citylayers.llm.components import connected_components
+from citylayers.llm.terms import frequent_terms
 
 DOCS = "doc_id long, text string, source string, id string, row long"
 
@@ -93,6 +94,15 @@ def test_token_files_hold_every_text(spark, scratch_dir):
     assert sorted(map(tuple, token_files.read_token_files(spark, scratch_dir + "/ids").collect())) == want
 
 
+def test_token_ids_of_any_letter_before_a_stop():
+    """Some letters leave a mark behind when they are put in lower case or composed."""
+    ids = token_files.token_ids(tokenizer("word_bpe_49k.json"))
+    letters = [c for c in map(chr, range(0x3000)) if c.isalpha()]
+    assert ids.plain and ids.stops_apart
+    for word in ["BELEDİYESİ.", "TARİHİ,", "ΟΔΟΣ", *(f"a{c}." for c in letters), *(f"{c}b," for c in letters)]:
+        assert ids.of(word) == ids.whole(word), word
+
+
 def test_token_counts_match_encoding(spark):
     from tokenizers import Tokenizer
 
@@ -196,6 +206,19 @@ def test_embedding_links_match_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == want
 
 
+def test_no_link_just_below_the_threshold(spark):
+    turned = lambda cosine: [cosine, float(np.sqrt(1 - cosine**2))]
+    rows = [(1, [1.0, 0.0]), (2, turned(0.95 - 5e-10)), (3, [0.0, -1.0]), (4, [turned(0.95 + 5e-10)[1], -0.95 - 5e-10])]
+    got = embedding_dedup.near_duplicate_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: r.component_id for r in got.collect()} == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
+def test_frequent_terms_are_at_most_as_many_as_asked_for(spark):
+    terms = spark.createDataFrame([(f"w{k}", k // 3) for k in range(30)] + [("x" * 50, 99)], "term string, n long")
+    assert sorted(r.n for r in frequent_terms(terms, 7)) == [8, 8, 8, 9, 9, 9]
+    assert len(frequent_terms(terms, 100)) == 30 and frequent_terms(terms.limit(0), 5) == []
+
+
 def test_mix_meets_each_target(spark):
     rows = [(k, sentence(k, 5 + k % 40) if k % 9 else None, "abc"[k % 7 % 3] if k % 7 else None) for k in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
