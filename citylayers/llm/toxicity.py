@@ -262,7 +262,10 @@ def learn(
     labelled = texts.join(F.broadcast(some), "id")
     scored = score_toxicity(labelled, plain).groupBy(F.floor(F.col("toxicity") * 100).alias("at"))
     steps = scored.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("at")).collect()
-    return Scorer(shares, speller, base, _best_cut(steps, plain.TOXIC_FROM))
+    # A text without a telling word scores ``base`` and is never toxic, however few labels there are.
+    # Cuts are known to a hundredth.
+    cut = _best_cut(steps, plain.TOXIC_FROM)
+    return Scorer(shares, speller, base, cut if cut > base + 0.01 else (1 + base) / 2)
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, text_column: str = "text") -> DataFrame:
