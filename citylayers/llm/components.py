@@ -8,17 +8,44 @@ a lost executor never costs more than the current round.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylayers.session import new_work_dir
 
 
+#: Makes Spark delete a query's shuffle files when it ends instead of when the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that ``saved`` wrote.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh work folder shared by all executors and read it back."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a fresh work folder shared by all executors and read it back.
+
+    Nothing reads the shuffle files of the write again, so they go when it ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def remove_saved(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned, once all that is built on them is written itself."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _to_lowest(links: DataFrame) -> DataFrame:
@@ -56,6 +83,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if seen == mark or not seen[0]:
             break
         mark = seen
-        state = saved(_small_star(_large_star(state)), "links")
+        last, state = state, saved(_small_star(_large_star(state)), "links")
+        remove_saved(last)
     members = state.select(F.col("high").alias("id"), F.col("low").alias("component"))
     return members.unionByName(state.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())

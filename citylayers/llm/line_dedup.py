@@ -3,7 +3,8 @@
 Lines become sets of character shingles.  One hash per shingle, dealt to bins, gives a signature
 of many minimums at once; lines that agree in a band of it are compared exactly.  Each bucket first
 compares its lines with one of them, which joins most of a large group, and then only pairs
-that are not joined yet.  A sketch, one bit of each minimum, spares most unlike pairs the comparison.
+that are not joined yet.  A sketch, one bit of each minimum, spares most unlike pairs the comparison:
+each shingle that only one of two lines has changes one bit at most.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from citylayers.llm.components import connected_components, saved
+from citylayers.llm.components import connected_components, remove_saved, saved
 
 SHINGLE_CHARS = 5
 BANDS = 12
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
-#: Sketches of lines with a similarity of 0.8 differ in 4.8 of 48 bits on average, in more than
-#: 14 once in some 20,000 pairs.  Only a line that fills FILLED bins by itself has a sketch.
+#: Sketches of long lines with a similarity of 0.8 differ in 4.8 of 48 bits on average, in more than
+#: 14 once in some 20,000 pairs.  Two lines with 126 shingles or fewer together never do.
 SKETCH_BITS = 14
-FILLED = 36
+#: The sketch's number holds the line's shingles, repeats included, above its bits.
+MOST_SHINGLES = (1 << 15) - 1
 #: Characters hashed at once, few enough to stay in a processor's cache.
 CHUNK_CHARS = 50_000
 #: Distinct lines that a task remembers so as not to write their signatures again.
@@ -68,10 +70,11 @@ def _lowest_hashes(lines: list[str]) -> np.ndarray:
     return lowest.reshape(len(lines), BINS)
 
 
-def signatures(lines: list[str]) -> tuple[np.ndarray, list[int | None]]:
+def signatures(lines: list[str]) -> tuple[np.ndarray, list[int]]:
     """(band keys, sketches): lines that are much alike share keys and most bits of the sketch."""
     lowest = _lowest_hashes(lines)
     filled = lowest != _NONE
+    bits = ((lowest & filled) << np.arange(BINS, dtype=np.uint64)).sum(axis=1)
     # an empty bin takes the next filled one's minimum, marked by the distance
     bins = np.arange(2 * BINS)
     at = np.where(np.hstack([filled, filled]), bins, 2 * BINS)
@@ -80,8 +83,8 @@ def signatures(lines: list[str]) -> tuple[np.ndarray, list[int | None]]:
     keys = np.zeros((len(lines), BANDS), np.uint64)
     for k in range(BAND_BINS):
         keys = _mixed(keys * _MIX + lowest[:, k::BAND_BINS])
-    bits = ((lowest & np.uint64(1)) << np.arange(BINS, dtype=np.uint64)).sum(axis=1)
-    sketches = [int(b) if n >= FILLED else None for b, n in zip(bits, filled.sum(axis=1))]
+    shingles = (min(max(1, len(line) - SHINGLE_CHARS + 1), MOST_SHINGLES) for line in lines)
+    sketches = [int(b) | n << BINS for b, n in zip(bits, shingles)]
     return (keys + np.arange(BANDS, dtype=np.uint64) * _MIX).view(np.int64), sketches
 
 
@@ -131,13 +134,18 @@ def _sent_if_short(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= SENT_ROWS else df
 
 
-def _sketches_agree(a: str, b: str) -> Column:
-    """Whether two lines may be similar by their sketches; true where either has none."""
-    return F.coalesce(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= SKETCH_BITS, F.lit(True))
+def _sketches_agree(a: str, b: str, threshold: float) -> Column:
+    """Whether two lines may be similar by their sketches and numbers of shingles.
+
+    Of x shingles in both lines together, similar ones have at most x * (1 - t) / (1 + t) that the other lacks.
+    """
+    shingles = F.shiftright(a, BINS) + F.shiftright(b, BINS)
+    apart = F.bit_count(F.col(a).bitwiseXOR(F.col(b)).bitwiseAND(F.lit((1 << BINS) - 1)))
+    return (apart <= SKETCH_BITS) & (apart <= shingles * ((1 - threshold) / (1 + threshold)) + 1e-6)
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose lines' shingle sets have at least this Jaccard similarity."""
+    """Those of the saved ``pairs`` (a, b) whose lines' shingle sets have at least this Jaccard similarity."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -152,7 +160,6 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 
         return pd.Series([share(x, y) for x, y in zip(left, right)], dtype="bool")
 
-    pairs = saved(pairs, "line-pairs")
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = lines.where("plain is not null").select("line", "plain").join(
         _sent_if_short(wanted, 2 * pairs.count()), "line", "left_semi"
@@ -160,7 +167,9 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     texts = saved(texts.dropDuplicates(["line"]), "line-texts")
     left = texts.select(F.col("line").alias("a"), F.col("plain").alias("x"))
     right = texts.select(F.col("line").alias("b"), F.col("plain").alias("y"))
-    return saved(pairs.join(left, "a").join(right, "b").where(alike("x", "y")).select("a", "b"), "line-links")
+    links = saved(pairs.join(left, "a").join(right, "b").where(alike("x", "y")).select("a", "b"), "line-links")
+    remove_saved(texts)
+    return links
 
 
 def near_duplicate_lines(
@@ -182,20 +191,24 @@ def near_duplicate_lines(
     shared = buckets.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     shared = saved(shared.where("first < last").select("key", "first"), "line-keys")
     buckets = saved(buckets.join(_sent_if_short(shared, shared.count()), "key").distinct(), "line-buckets")
+    remove_saved(shared)
 
     centres = buckets.where("line = first").select(F.col("line").alias("first"), F.col("sketch").alias("centre")).distinct()
     stars = buckets.where("line > first").select("first", "line", "sketch").distinct().join(centres, "first")
-    stars = stars.where(_sketches_agree("sketch", "centre")).select(F.col("first").alias("a"), F.col("line").alias("b"))
+    stars = stars.where(_sketches_agree("sketch", "centre", threshold)).select(F.col("first").alias("a"), F.col("line").alias("b"))
+    stars = saved(stars, "line-pairs")
     links = _similar(stars, lines, threshold)
     joined = connected_components(links).withColumnRenamed("id", "line")
     placed = buckets.join(joined, "line", "left").select("key", "line", "sketch", F.coalesce("component", "line").alias("part"))
     # only buckets that still hold several parts, and are more than a star already compared
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     placed = saved(placed.join(mixed.select("key"), "key", "left_semi"), "line-buckets")
+    remove_saved(buckets)
     other = placed.select("key", F.col("line").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"))
     apart = (placed["key"] == other["key"]) & (F.col("line") < F.col("b")) & (F.col("part") != F.col("part_b"))
-    rest = placed.join(other, apart & _sketches_agree("sketch", "sketch_b")).select(F.col("line").alias("a"), "b").distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
+    rest = placed.join(other, apart & _sketches_agree("sketch", "sketch_b", threshold)).select(F.col("line").alias("a"), "b").distinct()
+    rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "line-pairs")
+    remove_saved(placed, stars)
     groups = connected_components(links.unionByName(_similar(rest, lines, threshold))).withColumnRenamed("id", "line")
 
     labelled = lines.select("id", "line_no", "line").join(groups, "line", "left").withColumn(

@@ -274,3 +274,16 @@ def test_line_groups_equal_brute_force(spark):
     assert {(r.doc_id, r.line_no) for r in rows if r.kept} == set(expected.values())
     found = {(r.doc_id, r.line_no): r.group for r in rows}
     assert len({(found[p], expected[p]) for p in sets}) == len(set(expected.values()))
+
+
+def test_sketches_lose_no_similar_short_lines():
+    """Lines made up for the test: each is compared with a slightly changed copy."""
+    dice = random.Random(3)
+    for _ in range(500):
+        a = "".join(dice.choices("abcdefgh ", k=dice.randint(1, 60)))
+        at = dice.randrange(len(a))
+        b = a[:at] + dice.choice(["x", "", "xy"]) + a[at + 1 :] or "q"
+        p, q = ({t[k : k + 5] for k in range(max(1, len(t) - 4))} for t in (a, b))
+        if len(p & q) >= 0.8 * len(p | q):
+            _, (s, t) = line_dedup.signatures([a, b])
+            assert ((s ^ t) & ((1 << line_dedup.BINS) - 1)).bit_count() <= ((s >> 48) + (t >> 48)) / 9 + 1e-6
