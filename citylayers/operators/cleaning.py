@@ -31,6 +31,10 @@ def derive_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 _NULL_STRING = "\u0001"
 _VALUE_PREFIX = "\u0000"
 _NULL_MICROS = (1 << 63) - 1
+#: Numbers of 64 bits that mark repeated keys: at most some 50 MB in every executor.
+FILTER_WORDS = 1 << 20
+#: A key's bit in its number, from other digits of the hash than the number's place.
+_BIT = "cast(_place >>> 58 as int)"
 
 
 def _epoch() -> Column:
@@ -66,12 +70,21 @@ def _decoded(packed: str, c: str, dtype: str) -> Column:
     return v.alias(c)
 
 
-def _with_keys(df: DataFrame, keys: Sequence[str], listed: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of ``df`` with the ``listed`` keys, nulls matching nulls."""
-    same = F.lit(True)
-    for c in keys:
-        same = same & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
-    return df.join(listed, same, how)
+def _split_by_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key occurs once, rows whose key may be repeated), null being a key like any other.
+
+    Hashes of repeated keys set bits in a table of fixed size, which every task looks up.  Two keys
+    may share a bit, so the second part can hold a few unrepeated keys; the first never holds a
+    repeated one.
+    """
+    place = F.xxhash64(*keys)
+    repeated = df.select(place.alias("_place")).groupBy("_place").count().where("count > 1")
+    repeated = repeated.select((F.col("_place") % F.lit(FILTER_WORDS)).alias("_word"), F.expr(f"1L << {_BIT}").alias("_bit"))
+    bits = F.broadcast(repeated.groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    marked = df.withColumn("_place", place)
+    marked = marked.join(bits, marked["_place"] % F.lit(FILTER_WORDS) == bits["_word"], "left")
+    met = F.coalesce(F.expr(f"getbit(_bits, {_BIT})") == 1, F.lit(False))
+    return marked.where(~met).select(*df.columns), marked.where(met).select(*df.columns)
 
 
 def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
@@ -81,8 +94,9 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     rows that tie on all columns are identical, so which one survives makes no difference.
     Null keys form one group, as in GROUP BY.
 
-    Most keys occur once.  The keys alone are counted first, and rows whose key is not repeated
-    pass through, so a report that needs three columns reads only those three of them.
+    Most keys occur once.  Hashes of the keys alone are counted first, and rows whose key is not
+    repeated pass through without a shuffle, so a report that needs three columns reads only those
+    three of them.
 
     Rows of repeated keys are compared as ``min(struct(order key, row))`` grouped by the key rather
     than by a ``row_number()`` window: the partial aggregate before the shuffle collapses each map
@@ -96,10 +110,9 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[st
     order = list(order_by) if order_by is not None else list(cols)
     order += [c for c in cols if c not in order]
     fields = [f for c in order for f in _order_field(c, types[c])]
-    repeated = df.groupBy(*(F.col(c).alias(f"_key_{c}") for c in keys)).count().where("count > 1").drop("count")
-    picked = _with_keys(df, keys, repeated, "left_semi").groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
-    first = picked.select(*[_decoded("_first", c, types[c]) for c in cols])
-    return _with_keys(df, keys, repeated, "left_anti").unionByName(first)
+    single, several = _split_by_repeats(df, keys)
+    picked = several.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    return single.unionByName(picked.select(*[_decoded("_first", c, types[c]) for c in cols]))
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
