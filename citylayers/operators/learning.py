@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from citylayers.functions.dates import year_month_label
 from citylayers.functions.text import is_blank
 from citylayers.operators.analytics import hours_between
+from citylayers.session import written_aside
 
 CLASSIFIER_FEATURES = ["descriptor", "agency", "location_type", "open_data_channel_type", "borough"]
 REGRESSOR_FEATURES = ["complaint_type", "agency", "borough", "open_data_channel_type"]
@@ -41,13 +42,15 @@ def complaint_type_classifier(silver: DataFrame) -> DataFrame:
     """Predict the normalised complaint type of held-out requests (multinomial naive Bayes).
 
     Training is two distributed aggregations (feature counts per label), so it scales
-    with the data; unseen feature values fall into a reserved bucket.
+    with the data; unseen feature values fall into a reserved bucket.  Fitting reads the rows
+    many times, so they are written once, with the columns it needs.
     """
     rows = silver.filter(F.col("unique_key").isNotNull() & ~is_blank(F.col("complaint_type"))).select(
         "unique_key",
         F.upper(F.trim(F.col("complaint_type"))).alias("label"),
         *[category(c) for c in CLASSIFIER_FEATURES],
     )
+    rows = written_aside(rows, "classifier-rows")
     test_mask = held_out(F.col("unique_key"))
     train, test = rows.filter(~test_mask), rows.filter(test_mask)
     # Labels are indexed on the training rows only; held-out rows keep their own label,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from citylayers.operators import learning
 from citylayers.plans import models
 from citylayers.plans.inputs import silver_requests
 from tests.oracle import assert_same_rows
@@ -75,3 +77,17 @@ def test_forecast_one_row_per_type(spark, small_dir):
     fc = models.monthly_volume_forecast(spark, small_dir)
     assert fc.count() == fc.select("complaint_type").distinct().count()
     assert fc.filter(F.col("forecast_count") < 0).count() == 0
+
+
+@pytest.mark.parametrize("job", [learning.complaint_type_classifier])
+def test_models_compute_their_input_once(spark, small_dir, job):
+    silver = silver_requests(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert job(silver.mapInPandas(counted, silver.schema)).count() > 0
+    assert read.value == silver.count()
