@@ -88,6 +88,8 @@ def resolution_hours_regressor(silver: DataFrame) -> DataFrame:
         F.month("created_date").cast("double").alias("month_of_year"),
         hours_between(F.col("created_date"), F.col("closed_date")).alias("hours"),
     )
+    # Fitting reads the rows many times.
+    rows = written_aside(rows, "regressor-rows")
     test_mask = held_out(F.col("unique_key"))
     indexers, encoder = _categorical_stages(REGRESSOR_FEATURES)
     assembler = VectorAssembler(
