@@ -22,7 +22,8 @@ def stratified_sample(
     least one when fraction * n >= 1.  To keep a large stratum out of one task, a cheap hash
     pre-filter first keeps rows ranked below a generous threshold (about 2*fraction + 20/n);
     only those few candidates are ordered per stratum, and a stratum with too many
-    candidates for one task is ranked across slices.
+    candidates for one task is ranked across slices.  Strata are few beside the rows, so their
+    sizes go to the rows and not the rows to them.
     """
     rank = F.xxhash64(F.coalesce(F.col(key), F.lit("\u0000null")), F.lit(seed))
     unit = (F.abs(rank % F.lit(1_000_000_007)).cast("double") / F.lit(1_000_000_007.0)).alias("_u")
@@ -35,6 +36,6 @@ def stratified_sample(
             "_cut": F.least(F.lit(1.0), F.lit(2 * fraction) + F.lit(20.0) / F.col("_n")),
         }
     )
-    candidates = with_u.join(plan, stratum, "left").filter(F.col("_u") <= F.col("_cut"))
+    candidates = with_u.join(F.broadcast(plan), stratum, "left").filter(F.col("_u") <= F.col("_cut"))
     ranked = running_total_in_group(candidates, [stratum], ["_u", key], None, "_r")
     return ranked.filter(F.col("_r") <= F.col("_k")).select(*df.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from citylayers.operators import sampling
 from citylayers.operators.cleaning import keep_first_per_key
 
 
@@ -24,3 +25,10 @@ def test_first_row_per_key_without_moving_the_others(spark, no_small_tables, cap
     assert len(got) == len(want) and set(got) == want
     kept.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_sampling_does_not_move_rows_to_their_stratum(spark, no_small_tables, capsys, monkeypatch):
+    monkeypatch.setattr(sampling, "running_total_in_group", lambda rows, *_: rows.explain() or rows.selectExpr("*", "1 as _r"))
+    rows = spark.range(1000).selectExpr("string(id) as unique_key", "id % 3 as kind")
+    sampling.stratified_sample(rows, "kind", 0.1, seed=1)
+    assert "SortMergeJoin" not in capsys.readouterr().out
