@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citylayers.functions.dates import year_month_label
 from citylayers.functions.text import is_blank
 from citylayers.operators.analytics import hours_between
-from citylayers.session import written_aside
+from citylayers.session import cut_lineage, written_aside
 
 CLASSIFIER_FEATURES = ["descriptor", "agency", "location_type", "open_data_channel_type", "borough"]
 REGRESSOR_FEATURES = ["complaint_type", "agency", "borough", "open_data_channel_type"]
@@ -116,7 +116,7 @@ def monthly_volume_forecast(silver: DataFrame, since_year: int = 2000) -> DataFr
     last twelve months to the twelve before; the mean of the last three months when a year
     of history is missing.  All from per-type monthly counts, in one aggregation.
     """
-    monthly = (
+    monthly = cut_lineage(
         silver.filter(F.col("year") >= since_year)
         .groupBy("complaint_type", (F.col("year") * 12 + F.col("month") - 1).alias("m"))
         .agg(F.count(F.lit(1)).alias("c"))

@@ -79,7 +79,7 @@ def test_forecast_one_row_per_type(spark, small_dir):
     assert fc.filter(F.col("forecast_count") < 0).count() == 0
 
 
-@pytest.mark.parametrize("job", [learning.complaint_type_classifier, learning.resolution_hours_regressor])
+@pytest.mark.parametrize("job", [learning.complaint_type_classifier, learning.resolution_hours_regressor, learning.monthly_volume_forecast])
 def test_models_compute_their_input_once(spark, small_dir, job):
     silver = silver_requests(spark, small_dir)
     read = spark.sparkContext.accumulator(0)
