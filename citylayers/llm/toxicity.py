@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylayers.llm.components import remove_saved, saved
+
 #: Letters that look-alike characters may stand for.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -201,18 +203,17 @@ def learn(
     labels: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_rows: int = 20_000,
     max_features: int = 100_000,
     prior_docs: float = 10.0,
 ) -> Scorer:
     """Learn from ``labels`` (id, ``toxic`` 0 or 1); null labels are ignored.
 
-    At most ``max_rows`` labelled documents, chosen by a hash of their id, are read.  A word's share
-    is that of toxic documents among those that hold it, as if ``prior_docs`` more had the usual
-    share, less three standard errors: among very many words, some are toxic by chance.  The ``max_features`` most telling ones are kept.
+    All labelled documents count, for the words' shares as for the cut.  A word's share is that of
+    toxic documents among those that hold it, as if ``prior_docs`` more had the usual share, less
+    three standard errors: among very many words, some are toxic by chance.  The ``max_features``
+    most telling ones are kept.
     """
     some = labels.select(F.col(f"`{id_column}`").alias("id"), "toxic").where("id is not null and toxic is not null")
-    some = some.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     total = some.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     base = (float(total["toxic"] or 0) + 0.1) / (total["n"] + 1.0)
 
@@ -229,10 +230,9 @@ def learn(
             yield pd.DataFrame(rows, columns=["feature", "n", "toxic"])
 
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    labelled = saved(texts.join(some, "id").select("text", "toxic"), "labelled-texts")
     counts = (
-        texts.join(F.broadcast(some), "id")
-        .select("text", "toxic")
-        .mapInPandas(counted, "feature string, n long, toxic long")
+        labelled.mapInPandas(counted, "feature string, n long, toxic long")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     )
@@ -259,9 +259,9 @@ def learn(
     speller = Speller({r["gram"]: r["n"] for r in letters.collect()}, words)
     counts.unpersist()
     plain = Scorer(shares, speller, base)
-    labelled = texts.join(F.broadcast(some), "id")
     scored = score_toxicity(labelled, plain).groupBy(F.floor(F.col("toxicity") * 100).alias("at"))
     steps = scored.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy(F.desc("at")).collect()
+    remove_saved(labelled)
     # A text without a telling word scores ``base`` and is never toxic, however few labels there are.
     # Cuts are known to a hundredth.
     cut = _best_cut(steps, plain.TOXIC_FROM)

@@ -166,6 +166,12 @@ def test_disguised_insults_are_found(spark):
     assert all(scores[k] >= 0.3 for k in (0, 2, 3, 4)) and all(0 <= s < 0.3 for s in scores[5:])
 
 
+def test_toxicity_counts_every_label(spark):
+    rows = spark.range(24_000).selectExpr("id as doc_id", "'a fine day' as text", "int(id % 8 = 0) as toxic")
+    scorer = toxicity.learn(rows.drop("toxic"), rows.drop("text"))
+    assert scorer.base == pytest.approx(3_000.1 / 24_001)
+
+
 def test_spaced_and_altered_insults_are_found_alone(spark):
     """Made-up documents with a mild insult that never stands beside its plain spelling."""
     usual = "you are a real man and the rest of it is fine today"
