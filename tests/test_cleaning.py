@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from citylayers.operators import sampling
 from citylayers.operators.cleaning import keep_first_per_key
+from citylayers.operators.updates import apply_latest_updates
 
 
 @pytest.fixture()
@@ -32,3 +34,22 @@ def test_sampling_does_not_move_rows_to_their_stratum(spark, no_small_tables, ca
     rows = spark.range(1000).selectExpr("string(id) as unique_key", "id % 3 as kind")
     sampling.stratified_sample(rows, "kind", 0.1, seed=1)
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_updates_move_only_requests_that_have_one(spark, no_small_tables):
+    silver = spark.range(0, 1000, 1, 8).select(
+        F.when(F.col("id") != 7, F.col("id").cast("string")).alias("unique_key"),
+        F.lit("Open").alias("status"),
+        F.lit(None).cast("timestamp_ntz").alias("closed_date"),
+        F.lit("kept").alias("resolution_description"),
+        F.lit(None).cast("timestamp_ntz").alias("resolution_action_updated_date"),
+        F.spark_partition_id().alias("read_by"),
+    )
+    latest = spark.sql(
+        "SELECT k AS unique_key, 'Closed' AS status, TIMESTAMP_NTZ '2024-01-01' AS updated_at, 1L AS update_id, "
+        "TIMESTAMP_NTZ '2024-01-01' AS closed_date, string(null) AS resolution_description FROM VALUES ('5'), ('999'), ('none'), (null) AS t(k)"
+    )
+    rows = apply_latest_updates(silver, latest).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 1000 and {r["unique_key"] for r in rows if r["status"] == "Closed"} == {"5", "999"}
+    assert {r["resolution_description"] for r in rows} == {"kept"}
+    assert sum(r["task"] != r["read_by"] for r in rows) < 20
