@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citylayers.operators import learning
+from citylayers.operators import geo, learning
 from citylayers.plans import models
 from citylayers.plans.inputs import silver_requests
 from tests.oracle import assert_same_rows
@@ -32,6 +32,23 @@ def test_kmeans_result_is_a_fixed_point(spark, small_dir):
     assert sum(r.n for r in centres) == len(pts)
 
 
+def test_hotspots_read_all_points_a_few_times_only(spark, monkeypatch):
+    """Points spread evenly take k-means hundreds of rounds, nearly all of which need only points near a border."""
+    rng = np.random.default_rng(3)
+    xy = rng.random((6000, 2)).round(5)
+    requests = spark.createDataFrame(xy.tolist(), "latitude double, longitude double")
+    passes = []
+    sums_by_reach = geo._sums_by_reach
+    monkeypatch.setattr(geo, "_sums_by_reach", lambda *a: passes.append(1) or sums_by_reach(*a))
+    monkeypatch.setattr(geo, "BORDER_POINTS", 1000)
+    found = sorted(geo.kmeans_hotspots(requests, 12).collect())
+    assert len(passes) <= 15
+    c = np.array([[r.center_lat, r.center_lon] for r in found])
+    nearest = ((xy[:, None, :] - c) ** 2).sum(axis=2).argmin(axis=1)
+    assert [r.n for r in found] == np.bincount(nearest, minlength=12).tolist()
+    assert np.allclose([xy[nearest == i].mean(axis=0) for i in range(12)], c, atol=1e-9)
+
+
 def test_incident_components_match_sql(spark, odd_dir):
     assert assert_same_rows(
         models.incident_linking_components(spark, odd_dir), models.INCIDENT_LINKING_COMPONENTS_SQL, odd_dir
