@@ -293,3 +293,36 @@ def test_sketches_lose_no_similar_short_lines():
         if len(p & q) >= 0.8 * len(p | q):
             _, (s, t) = line_dedup.signatures([a, b])
             assert ((s ^ t) & ((1 << line_dedup.BINS) - 1)).bit_count() <= ((s >> 48) + (t >> 48)) / 9 + 1e-6
+
+
+def test_flipped_bits_tell_lines_apart():
+    """Lines made up for the test, each with a copy of which a part is replaced."""
+    dice = random.Random(4)
+    for size, share in itertools.product((8, 60, 300, 900), (0.0, 0.05, 0.1, 0.5)):
+        a = "".join(dice.choices("abcdefgh ", k=size))
+        b = "".join(dice.choices("abcdefgh ", k=int(size * share))) + a[int(size * share) :]
+        p, q = ({t[k : k + 5] for k in range(len(t) - 4)} for t in (a, b))
+        shingles, bits = line_dedup.flipped_bits([a, b])
+        assert shingles.tolist() == [len(p), len(q)]
+        apart = sum(int(x).bit_count() for x in (bits[0] ^ bits[1]).view("uint64"))
+        assert apart <= len(p ^ q)
+        assert (apart > shingles.sum() / 9) == (len(p & q) < 0.8 * len(p | q))
+
+
+def test_only_lines_much_alike_are_compared_in_full(spark, monkeypatch):
+    """Lines that share half their text meet in buckets, but their texts are not compared."""
+    pairs = []
+    keep = line_dedup.saved
+
+    def counted(df, purpose):
+        table = keep(df, purpose)
+        pairs.append((purpose, table.count()))
+        return table
+
+    monkeypatch.setattr(line_dedup, "saved", counted)
+    common = sentence(1, 40)
+    texts = [f"{common} {sentence(k, 20)}" for k in range(2, 80)]
+    rows = line_dedup.near_duplicate_lines(documents(spark, texts)).collect()
+    assert all(r.kept for r in rows)
+    compared = [n for purpose, n in pairs if purpose == "line-pairs"]
+    assert max(compared) > 100 and compared[1::2] == [0, 0]
