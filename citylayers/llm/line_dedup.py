@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from citylayers.llm.components import connected_components, remove_saved, saved
+from citylayers.llm.components import connected_components, remove_saved, saved, sent_if_short
 
 SHINGLE_CHARS = 5
 BANDS = 12
@@ -40,8 +40,6 @@ FLIPPED = 1024
 CHUNK_LINES = 250
 #: Distinct lines that a task remembers so as not to write their signatures again.
 REMEMBERED = 1_000_000
-#: Rows of two numbers sent to every executor at most, some 100 MB there; longer tables are shuffled.
-SENT_ROWS = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.iinfo(np.uint64).max
 SIGNED = "line long, plain string, keys array<long>, sketch long, second long"
@@ -166,10 +164,6 @@ def _flipped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part.assign(shingles=shingles, bits=list(bits))
 
 
-def _sent_if_short(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= SENT_ROWS else df
-
-
 def _few_apart(places: Column, shingles: Column, threshold: float) -> Column:
     """Whether lines that differ in so many places of a sketch may be similar.
 
@@ -205,7 +199,7 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
 
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
     texts = lines.where("plain is not null").select("line", "plain").join(
-        _sent_if_short(wanted, 2 * pairs.count()), "line", "left_semi"
+        sent_if_short(wanted, 2 * pairs.count()), "line", "left_semi"
     )
     texts = texts.dropDuplicates(["line"]).mapInPandas(_flipped, "line long, plain string, shingles long, bits array<long>")
     texts = saved(texts, "line-texts")
@@ -230,7 +224,7 @@ def _shared_buckets(lines: DataFrame, band: int) -> DataFrame:
     # Most keys belong to one line alone; what is left is small beside the texts.
     shared = buckets.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     shared = saved(shared.where("first < last").select("key", "first"), "line-keys")
-    found = saved(buckets.join(_sent_if_short(shared, shared.count()), "key").distinct(), "line-buckets")
+    found = saved(buckets.join(sent_if_short(shared, shared.count()), "key").distinct(), "line-buckets")
     remove_saved(shared)
     return found
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylayers.llm.components import remove_saved, saved
+from citylayers.llm.components import remove_saved, saved, sent_if_short
 
 #: Letters that look-alike characters may stand for.
 LOOK_ALIKES = {
@@ -230,7 +230,8 @@ def learn(
             yield pd.DataFrame(rows, columns=["feature", "n", "toxic"])
 
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    labelled = saved(texts.join(some, "id").select("text", "toxic"), "labelled-texts")
+    # Few labels go to the texts, so that texts without one are not shuffled.
+    labelled = saved(texts.join(sent_if_short(some, total["n"]), "id").select("text", "toxic"), "labelled-texts")
     counts = (
         labelled.mapInPandas(counted, "feature string, n long, toxic long")
         .groupBy("feature")

@@ -172,6 +172,21 @@ def test_toxicity_counts_every_label(spark):
     assert scorer.base == pytest.approx(3_000.1 / 24_001)
 
 
+def test_few_labels_are_sent_to_the_texts(spark, monkeypatch, capsys):
+    """Texts without a label are not shuffled, even where tables are sent only when asked for."""
+    keep = toxicity.saved
+    monkeypatch.setattr(toxicity, "saved", lambda df, purpose: df.explain() or keep(df, purpose))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labels = spark.createDataFrame([(k, k % 2) for k in range(10)], "doc_id long, toxic int")
+        toxicity.learn(documents(spark, [sentence(k) for k in range(30)]), labels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_spaced_and_altered_insults_are_found_alone(spark):
     """Made-up documents with a mild insult that never stands beside its plain spelling."""
     usual = "you are a real man and the rest of it is fine today"
